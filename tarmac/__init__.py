@@ -35,3 +35,17 @@ __all__ = [
     "MODEL_FEATURES",
     "POLY_DEGREES",
 ]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends Python code to
+    executors, so pandas-UDF steps work on workers where the package is not
+    installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
