@@ -350,6 +350,7 @@ def score_models(
     by: Sequence[str],
     degrees: Sequence[int] = POLY_DEGREES,
     label: str = LABEL,
+    features: Sequence[str] = MODEL_FEATURES,
 ) -> tuple[DataFrame, DataFrame]:
     """Fold scores and holdout scores of every degree.
 
@@ -359,8 +360,8 @@ def score_models(
     by = list(by)
     train = keyed.where(~F.col("is_test"))
     test = keyed.where(F.col("is_test"))
-    cv = predict(train, coefs, scaling, by, F.col("fold"), degrees)
-    ho = predict(test, coefs, scaling, by, F.lit(FULL_MODEL), degrees)
+    cv = predict(train, coefs, scaling, by, F.col("fold"), degrees, features)
+    ho = predict(test, coefs, scaling, by, F.lit(FULL_MODEL), degrees, features)
 
     def errors(df: DataFrame, keys: list[str]) -> DataFrame:
         y = F.col(label).cast("double")

@@ -38,10 +38,11 @@ def _degree_grid(keyed: DataFrame, degrees: Sequence[int]) -> DataFrame:
     return groups.select(*BY, F.explode(F.array(*[F.lit(d) for d in degrees])).alias("degree"))
 
 
-def sweep_tables(keyed: DataFrame, degrees: Sequence[int] = POLY_DEGREES):
+def sweep_tables(keyed: DataFrame, degrees: Sequence[int] = POLY_DEGREES,
+                 features: Sequence[str] = MODEL_FEATURES):
     """Fit and score all degrees; returns (coefs, scaling, fold_scores, test_scores)."""
-    coefs, scaling = poly.fit_polynomial_models(keyed, BY, degrees=degrees)
-    fold_scores, test_scores = poly.score_models(keyed, coefs, scaling, BY, degrees)
+    coefs, scaling = poly.fit_polynomial_models(keyed, BY, features=features, degrees=degrees)
+    fold_scores, test_scores = poly.score_models(keyed, coefs, scaling, BY, degrees, features=features)
     return coefs, scaling, cut_lineage(fold_scores), cut_lineage(test_scores)
 
 
