@@ -34,7 +34,7 @@ KEYED_CTE = (
 )
 
 
-def _pearson(x: str, y: str = "ArrDelay") -> str:
+def pearson_sql(x: str, y: str = "ArrDelay") -> str:
     return (
         f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 "
         f"THEN greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) END"
@@ -67,23 +67,23 @@ FEATURE_PROJECTION_SQL = (
 )
 
 FEATURE_CORRELATION_SQL = " UNION ALL ".join(
-    f"SELECT '{f}' AS feature, CAST(regr_count(ArrDelay, {f}) AS BIGINT) AS n, {_pearson(f)} AS r FROM flights"
+    f"SELECT '{f}' AS feature, CAST(regr_count(ArrDelay, {f}) AS BIGINT) AS n, {pearson_sql(f)} AS r FROM flights"
     for f in _FEATURES
 )
 
 CORRELATION_REPORT_SQL = f"WITH {CLEAN_CTE} " + " UNION ALL ".join(
-    f"SELECT '{f}' AS feature, {_pearson(f)} AS r FROM clean WHERE Carrier = 'DL'" for f in _FEATURES
+    f"SELECT '{f}' AS feature, {pearson_sql(f)} AS r FROM clean WHERE Carrier = 'DL'" for f in _FEATURES
 )
 
 CORRELATION_BY_CARRIER_SQL = f"WITH {CLEAN_CTE} " + " UNION ALL ".join(
-    f"SELECT Carrier AS carrier, '{f}' AS feature, CAST(count(*) AS BIGINT) AS n, {_pearson(f)} AS r "
+    f"SELECT Carrier AS carrier, '{f}' AS feature, CAST(count(*) AS BIGINT) AS n, {pearson_sql(f)} AS r "
     f"FROM clean GROUP BY Carrier"
     for f in _FEATURES
 )
 
 FEATURE_SELECTION_SQL = (
     f"WITH {CLEAN_CTE}, c AS ("
-    + " UNION ALL ".join(f"SELECT '{f}' AS feature, {_pearson(f)} AS r FROM clean WHERE Carrier = 'DL'" for f in _FEATURES)
+    + " UNION ALL ".join(f"SELECT '{f}' AS feature, {pearson_sql(f)} AS r FROM clean WHERE Carrier = 'DL'" for f in _FEATURES)
     + ") SELECT feature, r, CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, feature) AS INTEGER) AS rank, "
     "row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, feature) <= 3 AS selected FROM c"
 )
@@ -158,28 +158,28 @@ WHERE airport_id IS NOT NULL AND airport_id NOT IN (SELECT airport_id FROM airpo
 GROUP BY airport_id
 """
 
-_TYPED_FIELDS = ", ".join(
+TYPED_LINE_FIELDS = ", ".join(
     [f"{_strict_int(c)} AS {c}" for c in ("DayofMonth", "DayOfWeek")]
     + [f"{_trimmed('Carrier')} AS Carrier"]
     + [f"{_strict_int(c)} AS {c}" for c in ("OriginAirportID", "DestAirportID", "DepDelay", "ArrDelay")]
 )
-_ANY_BAD = " OR ".join(_bad(c) for c in _INT_FIELDS)
+ANY_BAD_FIELD = " OR ".join(_bad(c) for c in _INT_FIELDS)
 _FIRST_BAD = "CASE " + " ".join(f"WHEN {_bad(c)} THEN '{c}'" for c in _INT_FIELDS) + " END"
 _FIRST_BAD_RAW = "CASE " + " ".join(f"WHEN {_bad(c)} THEN {c}" for c in _INT_FIELDS) + " END"
 
-NORMALIZE_FIELDS_SQL = f"SELECT source_file, line_no, {_TYPED_FIELDS} FROM flight_lines"
+NORMALIZE_FIELDS_SQL = f"SELECT source_file, line_no, {TYPED_LINE_FIELDS} FROM flight_lines"
 
-FLIGHTS_CSV_INGEST_SQL = f"SELECT source_file, line_no, {_TYPED_FIELDS} FROM flight_lines WHERE NOT ({_ANY_BAD})"
+FLIGHTS_CSV_INGEST_SQL = f"SELECT source_file, line_no, {TYPED_LINE_FIELDS} FROM flight_lines WHERE NOT ({ANY_BAD_FIELD})"
 
 LINE_QUARANTINE_SQL = (
     f"SELECT source_file, line_no, {_FIRST_BAD} AS field, {_FIRST_BAD_RAW} AS raw_value "
-    f"FROM flight_lines WHERE {_ANY_BAD}"
+    f"FROM flight_lines WHERE {ANY_BAD_FIELD}"
 )
 
 LANDING_FILE_REPORT_SQL = (
     "SELECT source_file, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS lines, "
-    f"CAST(count(*) FILTER (WHERE NOT ({_ANY_BAD})) AS BIGINT) AS good, "
-    f"CAST(count(*) FILTER (WHERE {_ANY_BAD}) AS BIGINT) AS bad "
+    f"CAST(count(*) FILTER (WHERE NOT ({ANY_BAD_FIELD})) AS BIGINT) AS good, "
+    f"CAST(count(*) FILTER (WHERE {ANY_BAD_FIELD}) AS BIGINT) AS bad "
     "FROM flight_lines GROUP BY source_file"
 )
 
@@ -192,7 +192,7 @@ BAD_FIELD_COUNTS_SQL = " UNION ALL ".join(
 LATE_ARRIVAL_PROFILE_SQL = f"""
 WITH good AS (
   SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS ld, {_strict_int('DayofMonth')} AS dom
-  FROM flight_lines WHERE NOT ({_ANY_BAD})
+  FROM flight_lines WHERE NOT ({ANY_BAD_FIELD})
 ), dated AS (
   SELECT ld,
     CASE
