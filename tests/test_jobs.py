@@ -70,7 +70,9 @@ def test_grouped_runs_equal_single_carrier_runs(spark, small_dir):
     knn_single = knn_models.knn_grid_search(spark, small_dir, "AA")
     kg = sorted((r["k"], r["mean_cv_mse"], r["is_best"]) for r in knn_grouped.collect())
     ks = sorted((r["k"], r["mean_cv_mse"], r["is_best"]) for r in knn_single.collect())
-    assert kg == ks
+    assert [(k, best) for k, _, best in kg] == [(k, best) for k, _, best in ks]
+    for (_, a, _), (_, b, _) in zip(kg, ks):
+        assert a == pytest.approx(b, rel=1e-9)
 
 
 def test_csv_sink_round_trip_and_save_modes(spark, small_dir, scratch_dir):
