@@ -218,7 +218,9 @@ def combine_factors(partials: DataFrame, by: Sequence[str], n_partitions: int, f
 
     current = partials
     span = 1
-    while span < max(n_partitions, 1):
+    # each level leaves at most n_partitions / span factors per key; stop once
+    # the final merge would see no more than ``fanout`` of them
+    while span * fanout < n_partitions:
         span *= fanout
         level = current.withColumn("part", (F.col("part") / F.lit(span)).cast("long") * F.lit(span))
         current = level.groupBy(*by, "fold", "part").applyInPandas(merge, schema)
@@ -332,7 +334,7 @@ def predict(
     wide = coefs.groupBy(*by, "model").agg(
         *[F.max(F.when(F.col("degree") == d, F.col("coef"))).alias(f"coef_{d}") for d in degrees]
     )
-    wide = maybe_broadcast(cut_lineage(wide))
+    wide = maybe_broadcast(wide)
     z = standardised(rows.withColumn("model", model_col), maybe_broadcast(scaling), by, features)
     joined = z.join(wide, by + ["model"], "inner")
     mono = monomial_array([F.col(f"z{i}") for i in range(len(features))], max(degrees))
