@@ -140,7 +140,8 @@ def test_knn_ties_go_to_smaller_key(spark):
     assert row["pred_5"] is None
 
 
-def test_grid_knn_equals_brute_force(spark):
+@pytest.mark.parametrize("crowded", [2000, 3])
+def test_grid_knn_equals_brute_force(spark, crowded):
     rng = np.random.default_rng(7)
     rows = []
     for g, n in (("A", 300), ("B", 40), ("C", 12)):
@@ -155,7 +156,8 @@ def test_grid_knn_equals_brute_force(spark):
             rows.append((g, key, o, d, dep, y, is_test, None if is_test else i % 3))
     keyed = _knn_frame(spark, rows)
     grid = [1, 3, 5]
-    got = {(r["Carrier"], r["row_key"]): r for r in neighbors.knn_predictions(keyed, ["Carrier"], grid).collect()}
+    preds = neighbors.knn_predictions(keyed, ["Carrier"], grid, crowded=crowded)
+    got = {(r["Carrier"], r["row_key"]): r for r in preds.collect()}
     for g in ("A", "B", "C"):
         sub = [r for r in rows if r[0] == g]
         train = [r for r in sub if not r[6]]
