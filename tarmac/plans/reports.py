@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning, landing, quality, stats
+from tarmac.operators.joins import maybe_broadcast
 from tarmac.operators.split import assign_split, split_counts
 from tarmac.schema import (
     CANDIDATE_FEATURES,
@@ -193,3 +194,41 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parsed_lines(spark, tables_dir)
     good = parsed.where(F.col("bad_field").isNull())
     return landing.late_arrival_profile(good)
+
+
+# ---------------------------------------------------------------- delay profiles
+
+
+def route_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier and origin-destination route on cleaned flights: flights,
+    mean, minimum and maximum arrival delay, mean departure delay, and the
+    airports' cities (null for IDs the airport list does not know)."""
+    clean = clean_all_flights(spark, tables_dir)
+    per_route = clean.groupBy("Carrier", "OriginAirportID", "DestAirportID").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("ArrDelay").alias("mean_arr_delay"),
+        F.min("ArrDelay").alias("min_arr_delay"),
+        F.max("ArrDelay").alias("max_arr_delay"),
+        F.avg("DepDelay").alias("mean_dep_delay"),
+    )
+    cities = maybe_broadcast(read_airports(spark, tables_dir).select("airport_id", F.trim("city").alias("city")))
+    o = cities.select(F.col("airport_id").alias("OriginAirportID"), F.col("city").alias("origin_city"))
+    d = cities.select(F.col("airport_id").alias("DestAirportID"), F.col("city").alias("dest_city"))
+    out = per_route.join(o, "OriginAirportID", "left").join(d, "DestAirportID", "left")
+    return out.select(
+        F.col("Carrier").alias("carrier"), F.col("OriginAirportID").alias("origin_airport_id"),
+        F.col("DestAirportID").alias("dest_airport_id"), "origin_city", "dest_city",
+        F.col("flights").cast("bigint"), "mean_arr_delay", "min_arr_delay", "max_arr_delay", "mean_dep_delay",
+    )
+
+
+def carrier_delay_summary(spark: SparkSession, tables_dir: str, late_minutes: int = 15) -> DataFrame:
+    """Per carrier on cleaned flights: flights, mean departure and arrival
+    delay, and the share of flights arriving more than ``late_minutes`` late."""
+    clean = clean_all_flights(spark, tables_dir)
+    return clean.groupBy(F.col("Carrier").alias("carrier")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("flights"),
+        F.avg("DepDelay").alias("mean_dep_delay"),
+        F.avg("ArrDelay").alias("mean_arr_delay"),
+        F.avg(F.when(F.col("ArrDelay") > late_minutes, 1.0).otherwise(0.0)).alias("late_share"),
+    )

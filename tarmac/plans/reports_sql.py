@@ -206,3 +206,23 @@ WITH good AS (
 SELECT ld AS landing_date, CAST(ld - fd AS INTEGER) AS lag_days, CAST(count(*) AS BIGINT) AS lines
 FROM dated GROUP BY ALL
 """
+
+ROUTE_DELAY_PROFILE_SQL = f"""
+WITH {CLEAN_CTE}, r AS (
+  SELECT Carrier, OriginAirportID, DestAirportID, count(*) AS flights, avg(ArrDelay) AS mean_arr_delay,
+         min(ArrDelay) AS min_arr_delay, max(ArrDelay) AS max_arr_delay, avg(DepDelay) AS mean_dep_delay
+  FROM clean GROUP BY ALL
+)
+SELECT r.Carrier AS carrier, r.OriginAirportID AS origin_airport_id, r.DestAirportID AS dest_airport_id,
+       trim(o.city) AS origin_city, trim(d.city) AS dest_city, CAST(r.flights AS BIGINT) AS flights,
+       r.mean_arr_delay, r.min_arr_delay, r.max_arr_delay, r.mean_dep_delay
+FROM r LEFT JOIN airports o ON o.airport_id = r.OriginAirportID
+       LEFT JOIN airports d ON d.airport_id = r.DestAirportID
+"""
+
+CARRIER_DELAY_SUMMARY_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT Carrier AS carrier, CAST(count(*) AS BIGINT) AS flights, avg(DepDelay) AS mean_dep_delay,
+       avg(ArrDelay) AS mean_arr_delay, avg(CASE WHEN ArrDelay > 15 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM clean GROUP BY Carrier
+"""
