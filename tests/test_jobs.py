@@ -123,3 +123,16 @@ def test_status_upsert_in_batches_equals_whole(spark, small_dir, scratch_dir):
     batched = departures.departure_status_upsert(spark, small_dir, os.path.join(scratch_dir, "b"), batches=3)
     assert sorted(whole.collect()) == sorted(batched.collect())
     assert_same_rows(whole, duck(small_dir), departures_sql.DEPARTURE_STATUS_UPSERT_SQL)
+
+
+def test_approximate_knn_is_close_to_exact(spark, medium_dir):
+    approx = {r["row_key"]: r["prediction"] for r in knn_models.approx_knn_predict(spark, medium_dir).collect()}
+    exact = {r["row_key"]: r["prediction"] for r in knn_models.knn_predict(spark, medium_dir).collect()}
+    labels = {r["row_key"]: r["ArrDelay"] for r in reports.train_test_split(spark, medium_dir).collect()}
+    assert approx.keys() == exact.keys()
+    same = np.mean([np.isclose(approx[key], exact[key]) for key in exact])
+    assert same >= 0.95
+    def rmse(pred):
+        return np.sqrt(np.mean([(pred[key] - labels[key]) ** 2 for key in pred]))
+
+    assert rmse(approx) <= 1.05 * rmse(exact)
