@@ -219,3 +219,17 @@ def test_departure_status_ignores_order_and_older_reports(spark):
 
 def test_flight_schema_columns():
     assert [f.name for f in FLIGHT_SCHEMA.fields] == list(FLIGHT_COLUMNS)
+
+
+def test_flight_day_falls_back_over_short_months(spark):
+    import datetime as dt
+
+    from tarmac.operators.landing import late_arrival_profile
+
+    # made-up landed lines: one landing day, flight days on both sides of it
+    landed = dt.datetime(2026, 3, 5, 6, 0)
+    days = [5, 6, 29, 30, 31, 4]
+    df = spark.createDataFrame([(landed, d) for d in days], "landed_at timestamp, DayofMonth int")
+    got = {r["lag_days"]: r["lines"] for r in late_arrival_profile(df).collect()}
+    # 5 -> same day; 4 -> yesterday; 6 -> 6 Feb; 29, 30 and 31 -> January (2026 has no 29 Feb)
+    assert got == {0: 1, 1: 1, 27: 1, 35: 1, 34: 1, 33: 1}
