@@ -23,8 +23,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.pythonUDF.arrow.enabled": "true",
-    # remove checkpoint files once the checkpointed data is no longer referenced
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # streaming de-duplication and per-departure state can grow large: keep
     # it in RocksDB (off-heap, spills to local disk, checkpointed) not the heap
     "spark.sql.streaming.stateStore.providerClass":
