@@ -119,8 +119,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
                     "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     roots = connected_components(near_links(prints.where("node is not null")))
-    groups = (prints.join(roots, "node", "left")
-              .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
+    # written, so that Spark can split the join below where a text has many copies
+    groups = stored(prints.join(roots, "node", "left")
+                    .select("fingerprint", F.coalesce("root", "node").alias("component_id")), "groups")
     return marked.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
