@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 FIELD_PAD_CHARS = " \t\u00a0"
 
 # An integer field is an optional sign followed by ASCII digits only.
-INT_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INT_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def trim_field(c: Column) -> Column:

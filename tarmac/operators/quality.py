@@ -9,7 +9,7 @@ from tarmac.operators.joins import maybe_broadcast
 from tarmac.schema import FLIGHT_COLUMNS
 
 # A valid carrier code is exactly two characters from A-Z and 0-9.
-CARRIER_CODE_PATTERN = r"^[A-Z0-9]{2}$"
+CARRIER_CODE_PATTERN = r"^[A-Z0-9]{2}\z"
 
 
 def _known_ids(airports: DataFrame) -> DataFrame:

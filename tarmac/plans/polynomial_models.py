@@ -33,8 +33,12 @@ def load_keyed(spark: SparkSession, tables_dir: str, carrier: str | None = None)
     return keyed_flights(read_flights(spark, tables_dir), carrier)
 
 
-def _degree_grid(keyed: DataFrame, degrees: Sequence[int]) -> DataFrame:
-    groups = keyed.select(*BY).distinct()
+def all_carriers(flights: DataFrame) -> DataFrame:
+    """Every carrier code in the flight table, also those without a clean row."""
+    return flights.select(*BY).where(F.col("Carrier").isNotNull()).distinct()
+
+
+def _degree_grid(groups: DataFrame, degrees: Sequence[int]) -> DataFrame:
     return groups.select(*BY, F.explode(F.array(*[F.lit(d) for d in degrees])).alias("degree"))
 
 
@@ -47,8 +51,8 @@ def sweep_tables(keyed: DataFrame, degrees: Sequence[int] = POLY_DEGREES,
 
 
 def summarise_sweep(keyed: DataFrame, fold_scores: DataFrame, test_scores: DataFrame,
-                    degrees: Sequence[int] = POLY_DEGREES) -> DataFrame:
-    """Per group and degree: cv_mse (mean of the five fold MSEs, null when a
+                    degrees: Sequence[int] = POLY_DEGREES, groups: DataFrame | None = None) -> DataFrame:
+    """Per group (those of ``keyed``, unless ``groups`` are given) and degree: cv_mse (mean of the five fold MSEs, null when a
     fold cannot be scored), mean_cv_rmse, test_mse, test_rmse, is_best."""
     cv = fold_scores.groupBy(*BY, "degree").agg(
         F.count(F.col("mse")).alias("_folds"),
@@ -61,7 +65,7 @@ def summarise_sweep(keyed: DataFrame, fold_scores: DataFrame, test_scores: DataF
         F.when(F.col("_folds") == N_FOLDS, F.col("_cv_rmse")).alias("mean_cv_rmse"),
     )
     test = test_scores.select(*BY, "degree", F.col("mse").alias("test_mse"))
-    grid = _degree_grid(keyed, degrees)
+    grid = _degree_grid(groups or keyed.select(*BY).distinct(), degrees)
     out = grid.join(cv, BY + ["degree"], "left").join(test, BY + ["degree"], "left")
     out = out.withColumn("test_rmse", F.sqrt("test_mse"))
     w = Window.partitionBy(*BY).orderBy(F.col("cv_mse").asc_nulls_last(), F.col("degree").asc())
@@ -120,9 +124,9 @@ def cv_summary(spark: SparkSession, tables_dir: str, carrier: str = DEFAULT_CARR
     )
 
 
-def degree_sweep_for(keyed: DataFrame) -> DataFrame:
+def degree_sweep_for(keyed: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     _, _, fold_scores, test_scores = sweep_tables(keyed)
-    return summarise_sweep(keyed, fold_scores, test_scores)
+    return summarise_sweep(keyed, fold_scores, test_scores, groups=groups)
 
 
 def polynomial_degree_sweep(spark: SparkSession, tables_dir: str, carrier: str = DEFAULT_CARRIER) -> DataFrame:
@@ -135,7 +139,7 @@ def polynomial_degree_sweep(spark: SparkSession, tables_dir: str, carrier: str =
 def per_carrier_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The degree sweep for every carrier code at once."""
     keyed = load_keyed(spark, tables_dir)
-    return degree_sweep_for(keyed).select(
+    return degree_sweep_for(keyed, all_carriers(read_flights(spark, tables_dir))).select(
         F.col("Carrier").alias("carrier"), "degree", "cv_mse", "test_mse", "test_rmse", "is_best"
     )
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tarmac.operators import landing, stats
 from tarmac.operators.cleaning import clean_predicate
+from tarmac.operators.joins import maybe_broadcast
 from tarmac.schema import CANDIDATE_FEATURES, DEFAULT_FANOUT_CARRIERS, FLIGHT_COLUMNS, LABEL
 
 LINES_SCHEMA = T.StructType(
@@ -155,30 +156,24 @@ def read_correlations(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def file_report_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        files_per_trigger: int | None = None, available_now: bool = True,
-                       interval: str = "1 minute", late_allowance: str = "3 days"):
+                       interval: str = "1 minute"):
     """Per landed file: lines, good and bad, written as files land.
 
-    Grouping is by (source_file, landed_at) with a watermark on landed_at, so
-    a file's state is dropped once no more of its lines can arrive."""
+    Each batch writes the counts of its own lines and :func:`read_file_report`
+    adds them up, so the stream needs no state, and a file counts however old
+    its landing time is."""
     parsed = landing.parse_lines(landed_lines(spark, landing_dir, files_per_trigger))
-    good = F.col("bad_field").isNull()
-    per_file = parsed.withWatermark("landed_at", late_allowance).groupBy("source_file", "landed_at").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(good, 1)).alias("good"),
-        F.count(F.when(~good, 1)).alias("bad"),
-    )
 
     def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"out": batch}
+        return {"out": landing.file_report(batch)}
 
-    writer = per_file.writeStream.outputMode("update").foreachBatch(_batch_writer({"out": out_dir}, split))
+    writer = parsed.writeStream.foreachBatch(_batch_writer({"out": out_dir}, split))
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
 def read_file_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, out_dir), ["source_file"])
-    return latest.select("source_file", "landed_at", F.col("lines").cast("bigint"), F.col("good").cast("bigint"),
-                         F.col("bad").cast("bigint"))
+    return read_batches(spark, out_dir).groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"), *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "good", "bad")])
 
 
 def clean_merge_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -186,10 +181,11 @@ def clean_merge_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
     """Merge each landed file's distinct clean rows into the cleaned table,
     inserting only rows not already present (matched on all seven columns).
 
-    Each batch anti-joins its new rows against the table as of the earlier
-    batches (a replayed batch ignores its own previous output), so merging a
-    file twice changes nothing and file order does not matter.  The new rows
-    are few per batch; Spark broadcasts them when small and streams the table."""
+    Each batch first finds its rows that the table of the earlier batches
+    already has, by broadcasting the new rows when they are few, so that the
+    table is scanned but not shuffled; the other new rows are added.  A replayed
+    batch ignores its own previous output, so merging a file twice changes
+    nothing and file order does not matter."""
     parsed = landing.parse_lines(landed_lines(spark, landing_dir, files_per_trigger))
     clean = parsed.where(F.col("bad_field").isNull()).select(*FLIGHT_COLUMNS).where(clean_predicate())
 
@@ -197,7 +193,8 @@ def clean_merge_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
         new_rows = batch.dropDuplicates(list(FLIGHT_COLUMNS))
         try:
             existing = spark.read.parquet(table_dir).where(F.col("batch") < batch_id).select(*FLIGHT_COLUMNS)
-            new_rows = new_rows.join(existing, new_rows.columns, "left_anti")
+            known = existing.join(maybe_broadcast(new_rows), list(FLIGHT_COLUMNS), "left_semi").distinct()
+            new_rows = new_rows.join(known, list(FLIGHT_COLUMNS), "left_anti")
         except Exception as err:  # an empty table has no files to read yet
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise

@@ -116,6 +116,10 @@ def test_fanout_rerun_replaces_only_listed_carriers(spark, small_dir, scratch_di
             .groupBy("Carrier").count().collect()}
     want["DL"] = flights.where((F.col("Carrier") == "DL") & (F.col("DayOfWeek") == 1)).count()
     assert counts == want
+    # a rerun whose input has no AA rows leaves none behind
+    jobs.fanout_carriers(flights.where("Carrier <> 'AA'"), ["DL", "AA"], out)
+    counts = {r["Carrier"]: r["count"] for r in jobs.read_fanout(spark, out).groupBy("Carrier").count().collect()}
+    assert counts == {"UA": want["UA"], "DL": flights.where("Carrier = 'DL'").count()}
 
 
 def test_status_upsert_in_batches_equals_whole(spark, small_dir, scratch_dir):
