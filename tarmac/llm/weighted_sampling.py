@@ -109,14 +109,14 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     next row's ``columns``.  The last row is followed by the first.  Rows are dealt into ranges of
     doc_id of about equal size, each with a copy of the row that comes after
     it, so that no task sorts more than a range.  Repeated ids follow one
-    another in the order of ``columns``; null ids come first.
+    another in the order of a hash of ``columns``; null ids come first.
     """
     ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     cuts = docs.select(key.cast("double").alias("key")).approxQuantile(
         "key", [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))
     part = F.size(F.filter(F.lit(sorted(set(cuts or []))).cast("array<double>"), lambda c: c <= key))
-    placed = docs.select(F.struct("*").alias("doc"), F.struct(*columns).alias("own"), key.alias("key"), part.alias("part"))
+    placed = docs.select(F.struct("*").alias("doc"), F.xxhash64(*columns).alias("tie"), key.alias("key"), part.alias("part"))
     # the first id of each range: as many rows as there are ranges
     heads = placed.groupBy("part").agg(F.min("key").alias("key")).orderBy("part").collect()
     turned = [*heads[-1:], *heads[:-1]]
@@ -126,5 +126,7 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     copies = placed.select("*", F.explode(F.array_compact(F.array(
         F.struct(F.lit(False).alias("copy"), F.col("part").alias("at")),
         F.when(before.isNotNull(), F.struct(F.lit(True).alias("copy"), before.alias("at")))))).alias("place"))
-    following = Window.partitionBy("place.at").orderBy("place.copy", "key", "own")
-    return copies.withColumn("next", F.lead("own").over(following)).where("not place.copy").select("doc", "next")
+    following = Window.partitionBy("place.at").orderBy("place.copy", "key", "tie")
+    # the row itself, not a struct of its columns, which would be shuffled beside it
+    return copies.withColumn("next", F.lead("doc").over(following)).where("not place.copy").select(
+        "doc", F.struct(*[F.col("next").getField(c).alias(c) for c in columns]).alias("next"))
