@@ -139,7 +139,3 @@ def cleaning_funnel(df: DataFrame, by: str = "Carrier", bounds=DEFAULT_DAY_BOUND
         F.count(F.when(complete, 1)).cast("bigint").alias("n_complete"),
         F.count(F.when(in_range, 1)).cast("bigint").alias("n_in_range"),
     )
-
-
-def count_rows(df: DataFrame, by: Iterable[str]) -> DataFrame:
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
