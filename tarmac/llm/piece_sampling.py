@@ -26,7 +26,7 @@ SPACE = "▁"
 # lattice edges that a task keeps for words that come again
 MAX_EDGES = 8_000_000
 # words that are sampled at once
-BLOCK_WORDS = 8_000
+BLOCK_WORDS = 50_000
 
 
 def default_model() -> str:
@@ -42,7 +42,6 @@ class Pieces:
 
     def __init__(self, model: str, sharpness: float = 1.0) -> None:
         processor = SentencePieceProcessor(model_file=model)
-        # beginnings of pieces have a weight of 0
         self.known: dict[str, tuple[int, float]] = {}
         self.byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes: list[bytes] = []
@@ -59,11 +58,24 @@ class Pieces:
                 rank = max(0.0, -processor.get_score(i))
                 if SPACE not in piece[1:]:
                     self.known[piece] = i, ((rank + 2.7) * mass) ** -sharpness
-        for piece in list(self.known):
-            for n in range(1, len(piece)):
-                self.known.setdefault(piece[:n], (-1, 0.0))
         self.byte_weight = (len(self.bytes) * mass) ** -sharpness
 
+        # the pieces as a trie: a state is a beginning of pieces, 0 the empty one
+        states = {"": 0}
+        for piece in self.known:
+            for n in range(1, len(piece) + 1):
+                states.setdefault(piece[:n], len(states))
+        steps = sorted((states[s[:-1]] << 21 | ord(s[-1].replace(SPACE, " ")), n) for s, n in states.items() if s)
+        self.steps, self.after = np.array([*steps, (1 << 62, -1)], np.int64).T.copy()
+        ids, weights = zip(*[self.known.get(s, (-1, 0.0)) for s in states])
+        self.state_piece, self.state_weight = np.array(ids, np.int32), np.array(weights)
+
+    def follow(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The states after one more character each, -1 where no piece goes on so."""
+        step = states << 21 | chars
+        at = np.searchsorted(self.steps, step)
+        return np.where(self.steps[at] == step, self.after[at], -1)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of any segmentation, without the space that encoding puts first."""
         return b"".join([self.bytes[i] for i in ids.tolist()])[1:].decode()
@@ -85,49 +97,81 @@ class Lattices:
         self.end: dict[str, int] = {}
         self.upper, self.piece, self.previous, self.nodes = array("d"), array("i"), array("q"), 0
 
-    def _node(self, edges: list[tuple[float, int, int]], total: float) -> int:
-        node = summed = self.nodes
-        for weight, piece, previous in edges:
-            summed += weight / total
-            self.upper.append(summed)
-            self.piece.append(piece)
-            self.previous.append(previous)
-        self.upper[-1] = node + 1
-        self.nodes += 1
-        return node
-
-    def add(self, word: str) -> int:
-        """Add the lattice of a space and ``word``; returns its last node."""
-        known, byte_ids, text = self.pieces.known, self.pieces.byte_ids, SPACE + word
+    def add(self, words: list[str]) -> None:
+        """Build the lattices of words that are not there yet, all at once.
+
+        The words stand in a row, each after its space, and the node after a
+        character has that character's number.
+        """
+        if not words:
+            return
+        pieces, text = self.pieces, " " + " ".join(words)
         size = len(text)
-        edges: list[list[tuple[float, int, int]]] = [[] for _ in range(size + 1)]
-        node, total = -1, 1.0
-        for i in range(size):
-            if i:
-                total = sum([e[0] for e in edges[i]])
-                node = self._node(edges[i], total)
-                if total < 1e-100:
-                    # only proportions matter
-                    total *= 1e100
-                    for later in edges[i + 1:i + 100]:
-                        later[:] = [(w * 1e100, p, n) for w, p, n in later]
-            spelt = i > 0 and text[i] == SPACE
-            if not spelt:
-                for j in range(i + 1, size + 1):
-                    found = known.get(text[i:j])
-                    if found is None:
-                        break
-                    if found[1]:
-                        edges[j].append((total * found[1], found[0], node))
-            if spelt or not known.get(text[i], (0, 0.0))[1]:
-                # a character without a piece is spelt in bytes, as is the mark for a space
-                *first, last = [byte_ids[b] for b in text[i].encode()]
-                at = node
-                for byte in first:
-                    at = self._node([(1.0, byte, at)], 1.0)
-                edges[i + 1].append((total * self.pieces.byte_weight ** (len(first) + 1), last, at))
-        self.end[word] = node = self._node(edges[size], sum([e[0] for e in edges[size]]))
-        return node
+        chars = np.frombuffer((text + " ").encode("utf-32-le"), np.uint32).astype(np.int64)
+        first = chars == ord(" ")
+        before = np.where(first[:-1], -1, self.nodes + np.arange(size) - 1)
+
+        # the pieces at each place, one character longer each time
+        place, state, length, found = np.arange(size), np.zeros(size, np.int64), 0, []
+        while len(place):
+            state = pieces.follow(state, chars[place + length])
+            length += 1
+            place, state = place[state >= 0], state[state >= 0]
+            whole = pieces.state_weight[state] > 0
+            at, piece = place[whole], state[whole]
+            found.append((at, at + length - 1, before[at], pieces.state_piece[piece], np.log(pieces.state_weight[piece])))
+
+        # a character without a piece is spelt in bytes, with nodes of their own between them
+        spelt = np.setdiff1d(np.arange(size), found[0][0], assume_unique=True)
+        raw = np.array(pieces.byte_ids, np.int32)[np.frombuffer(text.encode(), np.uint8)]
+        width = 1 + (chars[:-1] >= 0x80) + (chars[:-1] >= 0x800) + (chars[:-1] >= 0x10000)
+        last_byte, inner = np.cumsum(width)[spelt] - 1, width[spelt] - 1
+        chain_end = np.cumsum(inner)
+        chain = np.arange(inner.sum())
+        to_go = np.repeat(chain_end, inner) - chain
+        chain_before = np.where(to_go == np.repeat(inner, inner), np.repeat(before[spelt], inner), self.nodes + size + chain - 1)
+        found.append((spelt, spelt, np.where(inner > 0, self.nodes + size + chain_end - 1, before[spelt]), raw[last_byte],
+                      np.log(pieces.byte_weight) * width[spelt]))
+
+        start, end, previous, piece, weight = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(end, kind="stable")
+        start, end, previous, piece, weight = (column[order] for column in (start, end, previous, piece, weight))
+        edges = np.bincount(end, minlength=size)
+        share = self._shares(first, start, end, weight, edges)
+        summed, node = np.cumsum(share), self.nodes + end
+        head = np.cumsum(edges) - edges
+        upper = np.minimum(node + summed - np.repeat(summed[head] - share[head], edges), node + 1)
+        upper[head + edges - 1] = self.nodes + np.arange(size) + 1
+
+        self.end.update(zip(words, (self.nodes + np.flatnonzero(first)[1:] - 1).tolist()))
+        self.upper.frombytes(np.concatenate([upper, self.nodes + size + chain + 1.0]).tobytes())
+        self.piece.frombytes(np.concatenate([piece, raw[np.repeat(last_byte, inner) - to_go]]).tobytes())
+        self.previous.frombytes(np.concatenate([previous, chain_before]).tobytes())
+        self.nodes += size + len(chain)
+
+    @staticmethod
+    def _shares(first: np.ndarray, start: np.ndarray, end: np.ndarray, weight: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Each edge's part of its node's probability, summed from front to back.
+
+        All words go forward together, a character at a time.  Sums are kept as
+        logarithms, which long words don't exhaust.
+        """
+        words = np.flatnonzero(first)
+        depth = np.arange(len(edges)) - np.repeat(words[:-1], np.diff(words))
+        nodes, rows = np.argsort(depth, kind="stable"), np.argsort(depth[end], kind="stable")
+        node_cuts, row_cuts = np.cumsum(np.bincount(depth)), np.cumsum(np.bincount(depth[end]))
+        reached, share = np.zeros(len(first)), np.empty(len(end))
+        for a, b, c, d in zip([0, *node_cuts], node_cuts, [0, *row_cuts], row_cuts):
+            node, row = nodes[a:b], rows[c:d]
+            many = edges[node]
+            heads = np.cumsum(many) - many
+            value = reached[start[row]] + weight[row]
+            top = np.maximum.reduceat(value, heads)
+            odds = np.exp(value - np.repeat(top, many))
+            total = np.add.reduceat(odds, heads)
+            share[row] = odds / np.repeat(total, many)
+            reached[node + 1] = np.where(first[node + 1], 0, top + np.log(total))
+        return share
 
     def sample(self, ends: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a segmentation for each word, given by its last node.
@@ -157,17 +201,18 @@ class Lattices:
 
 def encode_texts(lattices: Lattices, texts: list[str], keys: list[int | None]) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, and how many each text has."""
-    ends, seeds, counts = [], [], []
+    words, seeds, counts = [], [], []
     if len(lattices.upper) > MAX_EDGES:
         lattices.clear()
-    end, add = lattices.end, lattices.add
     for text, key in zip(texts, keys):
-        words = text.split(" ")
-        ends += [end[w] if w in end else add(w) for w in words]
+        own = text.split(" ")
+        words += own
         seed = np.uint64(xxhash.xxh64_intdigest(str(key), 3))
-        seeds.append(seed + np.arange(len(words), dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-        counts.append(len(words))
-    ids, sizes = lattices.sample(np.array(ends, np.int64), np.concatenate(seeds))
+        seeds.append(seed + np.arange(len(own), dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+        counts.append(len(own))
+    end = lattices.end
+    lattices.add([w for w in dict.fromkeys(words) if w not in end])
+    ids, sizes = lattices.sample(np.fromiter((end[w] for w in words), np.int64, len(words)), np.concatenate(seeds))
     return ids, np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]]))
 
 

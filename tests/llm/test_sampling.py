@@ -47,8 +47,9 @@ def segmentations(text, pieces):
 def test_segmentations_have_their_exact_probability():
     pieces = Pieces(default_model())
     lattices, n = Lattices(pieces), 40_000
+    lattices.add(["", "other", "thing", "\U0001F600s", "x" * 3000])
     want = dict(segmentations(f"{SPACE}thing", pieces))
-    ids, sizes = lattices.sample(np.full(n, lattices.add("thing")), np.random.default_rng(2).integers(0, 2**63, n).astype(np.uint64))
+    ids, sizes = lattices.sample(np.full(n, lattices.end["thing"]), np.random.default_rng(2).integers(0, 2**63, n).astype(np.uint64))
     found = Counter(tuple(x.tolist()) for x in np.split(ids, np.cumsum(sizes)[:-1]))
     total = sum(want.values())
     assert set(found) <= set(want)
