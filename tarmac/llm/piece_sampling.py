@@ -26,7 +26,7 @@ SPACE = "▁"
 # lattice edges that a task keeps for words that come again
 MAX_EDGES = 8_000_000
 # words that are sampled at once
-BLOCK_WORDS = 50_000
+BLOCK_WORDS = 20_000
 
 
 def default_model() -> str:
@@ -67,6 +67,8 @@ class Pieces:
                 states.setdefault(piece[:n], len(states))
         steps = sorted((states[s[:-1]] << 21 | ord(s[-1].replace(SPACE, " ")), n) for s, n in states.items() if s)
         self.steps, self.after = np.array([*steps, (1 << 62, -1)], np.int64).T.copy()
+        # the first step by the character's number, as every place takes it
+        self.first_state = self.follow(np.int64(0), np.arange(0x110000)).astype(np.int32)
         ids, weights = zip(*[self.known.get(s, (-1, 0.0)) for s in states])
         self.state_piece, self.state_weight = np.array(ids, np.int32), np.array(weights)
 
@@ -86,7 +88,7 @@ class Lattices:
 
     A node is a place in a word; its edges are the pieces that end there.  Edge
     ``e`` of node ``n`` has ``upper[e]`` = n plus the summed probability of the
-    node's edges up to it, so that one search over all nodes draws an edge.
+    node's edges up to it; ``last`` has each node's last edge, that of its longest piece.
     """
 
     def __init__(self, pieces: Pieces) -> None:
@@ -95,7 +97,9 @@ class Lattices:
 
     def clear(self) -> None:
         self.end: dict[str, int] = {}
-        self.upper, self.piece, self.previous, self.nodes = array("d"), array("i"), array("q"), 0
+        # edge 0 belongs to no node, and ends every search
+        self.upper, self.piece, self.previous = array("d", [0]), array("i", [0]), array("q", [-1])
+        self.last, self.nodes = array("q"), 0
 
     def add(self, words: list[str]) -> None:
         """Build the lattices of words that are not there yet, all at once.
@@ -112,14 +116,14 @@ class Lattices:
         before = np.where(first[:-1], -1, self.nodes + np.arange(size) - 1)
 
         # the pieces at each place, one character longer each time
-        place, state, length, found = np.arange(size), np.zeros(size, np.int64), 0, []
+        place, state, length, found = np.arange(size), pieces.first_state[chars[:-1]].astype(np.int64), 1, []
         while len(place):
-            state = pieces.follow(state, chars[place + length])
-            length += 1
             place, state = place[state >= 0], state[state >= 0]
             whole = pieces.state_weight[state] > 0
             at, piece = place[whole], state[whole]
             found.append((at, at + length - 1, before[at], pieces.state_piece[piece], np.log(pieces.state_weight[piece])))
+            state = pieces.follow(state, chars[place + length])
+            length += 1
 
         # a character without a piece is spelt in bytes, with nodes of their own between them
         spelt = np.setdiff1d(np.arange(size), found[0][0], assume_unique=True)
@@ -144,6 +148,8 @@ class Lattices:
         upper[head + edges - 1] = self.nodes + np.arange(size) + 1
 
         self.end.update(zip(words, (self.nodes + np.flatnonzero(first)[1:] - 1).tolist()))
+        last = np.concatenate([head + edges - 1, len(upper) + chain])
+        self.last.frombytes((last + len(self.upper)).tobytes())
         self.upper.frombytes(np.concatenate([upper, self.nodes + size + chain + 1.0]).tobytes())
         self.piece.frombytes(np.concatenate([piece, raw[np.repeat(last_byte, inner) - to_go]]).tobytes())
         self.previous.frombytes(np.concatenate([previous, chain_before]).tobytes())
@@ -178,15 +184,20 @@ class Lattices:
 
         Returns the piece ids of all words in order, and the number for each.
         """
-        upper, piece, previous = (np.frombuffer(a, t) for a, t in (
-            (self.upper, np.float64), (self.piece, np.int32), (self.previous, np.int64)))
+        upper, piece, previous, last_edge = (np.frombuffer(a, a.typecode) for a in (
+            self.upper, self.piece, self.previous, self.last))
         sizes = np.zeros(len(ends), np.int64)
         active, node, steps = np.arange(len(ends)), ends, []
         while len(active):
             draw = (seeds[active] + np.uint64(len(steps) + 1)) * np.uint64(0x9E3779B97F4A7C15)
             draw ^= draw >> np.uint64(29)
             draw *= np.uint64(0xBF58476D1CE4E5B9)
-            edge = np.searchsorted(upper, node + (draw >> np.uint64(40)) * 2.0**-24, side="right")
+            value, edge = node + (draw >> np.uint64(40)) * 2.0**-24, last_edge[node]
+            # long pieces are the likeliest, so that few draws go far back
+            lower = np.flatnonzero(value < upper[edge - 1])
+            while len(lower):
+                edge[lower] -= 1
+                lower = lower[value[lower] < upper[edge[lower] - 1]]
             steps.append((active, piece[edge]))
             sizes[active] += 1
             node = previous[edge]
@@ -212,7 +223,7 @@ def encode_texts(lattices: Lattices, texts: list[str], keys: list[int | None]) -
         counts.append(len(own))
     end = lattices.end
     lattices.add([w for w in dict.fromkeys(words) if w not in end])
-    ids, sizes = lattices.sample(np.fromiter((end[w] for w in words), np.int64, len(words)), np.concatenate(seeds))
+    ids, sizes = lattices.sample(np.fromiter(map(end.__getitem__, words), np.int64, len(words)), np.concatenate(seeds))
     return ids, np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]]))
 
 
