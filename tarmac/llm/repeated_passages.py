@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.llm.storage import stored
+
 # words that a run of repeated units must have to be removed
 MIN_WORDS = 25
 _BREAK = re.compile(r"[ \t](?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^A-Z])|[\n。！？।؟]")
@@ -88,9 +90,12 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     document; those with a null doc_id lose only what repeats within them.
     Null texts stay null.
     """
-    found = docs.select("doc_id", F.explode(unit_digests("text")).alias("digest"))
-    first = found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = (found.join(first.where("first < last"), "digest").where("first < doc_id")
+    marked = stored(docs.select("doc_id", unit_digests("text").alias("digests")), "units")
+    found = marked.select("doc_id", F.explode("digests").alias("digest"))
+    # written, so that Spark can split the join below where many documents have a unit
+    shared = stored(found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .where("first < last").select("digest", "first"), "shared-units")
+    later = (found.join(shared, "digest").where("first < doc_id")
              .groupBy("doc_id").agg(F.collect_set("digest").alias("repeats")))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
     return (rows.join(later, F.col("id") == F.col("doc_id"), "left")
