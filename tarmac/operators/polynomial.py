@@ -302,7 +302,8 @@ def fit_polynomial_models(
     z = standardised(train, maybe_broadcast(scaling), by, features)
     degree = max(degrees)
     partials = partial_factors(z, by, degree, len(features))
-    n_parts = z.rdd.getNumPartitions()
+    # one factor comes from each task: of the scan, or of a shuffle if the scaling was too large to broadcast
+    n_parts = max(train.rdd.getNumPartitions(), int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     factors = combine_factors(partials, by, n_parts)
     coefs = solve_models(factors, by, degrees, len(features))
     return cut_lineage(coefs), scaling

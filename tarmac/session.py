@@ -73,11 +73,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in the cluster's shared folder and read it back.
 
-    The checkpoint is reliable (written to the shared folder), so a lost
-    executor does not force recomputation from the start of the plan.
+    Later steps neither recompute it nor depend on the executors that made it.
+    They read only the columns and rows they need, and Spark knows its size.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` as a stored table, so that an iterative plan does not keep growing."""
+    return stored(df, "step")
