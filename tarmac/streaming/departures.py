@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tarmac.operators.departures import STATUS_COLUMNS, current_status
 from tarmac.plans.departures import load_model, score_status
+from tarmac.session import stored
 from tarmac.streaming.landing import _start, latest_per_key, read_batches
 
 REPORT_SCHEMA = T.StructType(
@@ -45,6 +46,8 @@ def scoring_stream(spark: SparkSession, reports_dir: str, model_dir: str, out_di
     status = current_status(reader.parquet(reports_dir).select(*STATUS_COLUMNS))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # read twice below, but its state must be evaluated once
+        batch = stored(batch, "changed-status")
         scored = score_status(batch, coefs, scaling, carrier, degree)
         rows = batch.select("departure_id").join(scored, "departure_id", "left")
         rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")

@@ -58,8 +58,10 @@ def _batch_writer(path_of: dict[str, str], split):
     ``<path>/batch=<id>``; a replayed batch overwrites its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         for name, df in split(batch).items():
             df.write.mode("overwrite").parquet(f"{path_of[name]}/batch={batch_id}")
+        batch.unpersist()
 
     return write
 
