@@ -5,6 +5,12 @@
     python -m tarmac.cli fanout  --tables DIR --out DIR --carriers DL,AA,UA
     python -m tarmac.cli ingest  --landing DIR --table DIR --quarantine DIR --checkpoint DIR
     python -m tarmac.cli compare --tables DIR --carrier DL
+    python -m tarmac.cli correlate --tables flights.csv --out DIR --carrier DL
+    python -m tarmac.cli knn       --tables flights.csv --out DIR --carrier DL
+    python -m tarmac.cli sweep     --tables flights.csv --out DIR --carrier DL
+
+``--tables`` is a folder of Parquet tables or, if it ends with .csv, header CSV
+files (a file, folder or pattern).
 
 ``fanout`` and ``ingest`` are the daily jobs: the fan-out rewrites exactly the
 listed carriers' folders; the ingest processes the files landed since its last
@@ -20,6 +26,8 @@ import sys
 from tarmac.schema import DEFAULT_CARRIER, DEFAULT_FANOUT_CARRIERS
 from tarmac.session import build_session
 
+REPORT_COMMANDS = {"correlate": "correlation", "knn": "knn", "sweep": "polynomial"}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tarmac")
@@ -49,32 +57,49 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", required=True)
     p.add_argument("--carrier", default=DEFAULT_CARRIER)
 
+    for command, report in REPORT_COMMANDS.items():
+        p = sub.add_parser(command, help=f"save the {report} report of one carrier")
+        p.add_argument("--tables", required=True)
+        p.add_argument("--out", required=True)
+        p.add_argument("--carrier", default=DEFAULT_CARRIER)
+
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"tarmac-{args.command}")
 
     if args.command == "extract":
         from tarmac.plans.jobs import extract_carrier
-        from tarmac.sources.tables import read_flights
+        from tarmac.sources.csv_files import read_flight_files
 
-        print(extract_carrier(read_flights(spark, args.tables), args.carrier, args.out))
+        print(extract_carrier(read_flight_files(spark, args.tables), args.carrier, args.out))
     elif args.command == "clean":
         from tarmac.plans.jobs import clean_extract
 
         print(clean_extract(spark, args.extract, args.out))
     elif args.command == "fanout":
         from tarmac.plans.jobs import fanout_carriers
-        from tarmac.sources.tables import read_flights
+        from tarmac.sources.csv_files import read_flight_files
 
-        print(fanout_carriers(read_flights(spark, args.tables), args.carriers.split(","), args.out))
+        print(fanout_carriers(read_flight_files(spark, args.tables), args.carriers.split(","), args.out))
     elif args.command == "ingest":
         from tarmac.streaming.landing import ingest
 
         ingest(spark, args.landing, args.table, args.quarantine, args.checkpoint)
     elif args.command == "compare":
-        from tarmac.plans.model_selection import delay_model_comparison
-
-        delay_model_comparison(spark, args.tables, args.carrier).show(truncate=False)
+        from tarmac.operators.stats import correlations
+        from tarmac.plans.model_selection import compare_models
+        from tarmac.plans.polynomial_models import keyed_flights
+        from tarmac.sources.csv_files import read_flight_files
+
+        keyed = keyed_flights(read_flight_files(spark, args.tables), args.carrier)
+        correlations(keyed).select("feature", "r").show(truncate=False)
+        compare_models(keyed).show(truncate=False)
+    elif args.command in REPORT_COMMANDS:
+        from tarmac.plans.carrier_reports import save_reports
+        from tarmac.sources.csv_files import read_flight_files
+
+        flights = read_flight_files(spark, args.tables)
+        save_reports(flights, args.out, args.carrier, [REPORT_COMMANDS[args.command]]).show(truncate=False)
     spark.stop()
     return 0
 

@@ -49,6 +49,14 @@ def departure_status_upsert(spark: SparkSession, tables_dir: str, table_dir: str
     return spark.read.parquet(f"{table_dir}/v={version}").select(*STATUS_COLUMNS)
 
 
+def departure_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per departure, its distinct reports and how the departure delay changed from the first to the last."""
+    at = F.struct("reported_at", "DepDelay")
+    spans = read_departure_reports(spark, tables_dir).distinct().groupBy("departure_id").agg(
+        F.count("*").alias("reports"), F.min(at)["DepDelay"].alias("first_dep_delay"), F.max(at)["DepDelay"].alias("last_dep_delay"))
+    return spans.withColumn("delay_change", F.col("last_dep_delay").cast("long") - F.col("first_dep_delay"))
+
+
 def fit_departure_model(flights: DataFrame, carrier: str, degree: int) -> tuple[DataFrame, DataFrame]:
     """Coefficients (full training model) and scaling of the degree-``degree``
     polynomial model of one carrier's historical flights."""

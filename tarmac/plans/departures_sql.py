@@ -11,3 +11,29 @@ FROM (
   FROM departure_reports
 ) WHERE rn = 1
 """
+
+DEPARTURE_STATUS_HISTORY_SQL = """
+WITH reports AS (SELECT DISTINCT * FROM departure_reports),
+spans AS (
+    SELECT departure_id, count(*) AS reports,
+           arg_min({'v': DepDelay}, (reported_at, coalesce(DepDelay, -2147483648))).v AS first_dep_delay,
+           arg_max({'v': DepDelay}, (reported_at, coalesce(DepDelay, -2147483648))).v AS last_dep_delay
+    FROM reports GROUP BY departure_id
+)
+SELECT *, last_dep_delay::BIGINT - first_dep_delay AS delay_change FROM spans
+"""
+
+DELAY_OUTLIERS_SQL = """
+WITH clean AS (
+    SELECT DISTINCT DayofMonth, DayOfWeek, Carrier, OriginAirportID, DestAirportID, DepDelay, ArrDelay,
+           ArrDelay::BIGINT - DepDelay AS change
+    FROM flights
+    WHERE DayofMonth <= 31 AND DayOfWeek <= 7 AND Carrier IS NOT NULL AND OriginAirportID IS NOT NULL
+      AND DestAirportID IS NOT NULL AND DepDelay IS NOT NULL AND ArrDelay IS NOT NULL
+), quartiles AS (
+    SELECT Carrier, quantile_disc(change, 0.25) AS q1, quantile_disc(change, 0.75) AS q3 FROM clean GROUP BY Carrier
+), bounds AS (
+    SELECT Carrier, q1 - 3 * (q3 - q1) AS lower, q3 + 3 * (q3 - q1) AS upper FROM quartiles
+)
+SELECT clean.*, lower, upper FROM clean JOIN bounds USING (Carrier) WHERE change < lower OR change > upper
+"""
