@@ -85,5 +85,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` as a stored table, so that an iterative plan does not keep growing."""
-    return stored(df, "step")
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a stored table it keeps its partitions, so that a small table with
+    much work per row is still dealt to all tasks.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
