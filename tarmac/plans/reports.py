@@ -18,6 +18,7 @@ from tarmac.schema import (
     LABEL,
     MODEL_FEATURES,
 )
+from tarmac.session import new_work_dir
 from tarmac.sources.tables import read_airports, read_flight_lines, read_flights
 
 
@@ -169,14 +170,24 @@ def normalize_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.normalize_fields(read_flight_lines(spark, tables_dir))
 
 
-def flights_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the landed lines that parse; bad lines left out."""
-    return landing.good_lines(parsed_lines(spark, tables_dir))
+def flights_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of the landed lines that parse, written to ``<out_dir>/flights``.
 
+    Bad lines go to ``<out_dir>/quarantine`` with all their fields as text."""
+    out_dir = out_dir or new_work_dir(spark, "ingested-lines")
+    lines = read_flight_lines(spark, tables_dir)
+    good = landing.good_lines(landing.parse_lines(lines))
+    good.write.parquet(f"{out_dir}/flights")
+    lines.where(landing.first_bad_field().isNotNull()).write.parquet(f"{out_dir}/quarantine")
+    return spark.read.schema(good.schema).parquet(f"{out_dir}/flights")
 
-def line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines that do not parse, with the first failing field."""
-    return landing.quarantined_lines(parsed_lines(spark, tables_dir))
+
+def line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed lines that do not parse, with the first failing field, written to ``out_dir``."""
+    out_dir = out_dir or new_work_dir(spark, "quarantined-lines")
+    bad = landing.quarantined_lines(parsed_lines(spark, tables_dir))
+    bad.write.parquet(out_dir)
+    return spark.read.schema(bad.schema).parquet(out_dir)
 
 
 def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import strict_int
 from tarmac.operators.quality import data_quality_report
-from tarmac.plans import knn_models, polynomial_models
+from tarmac.plans import knn_models, polynomial_models, reports
 from tarmac.schema import FLIGHT_SCHEMA
 from tarmac.sources.csv_files import read_flight_csv, write_csv
 from tarmac.streaming import landing
@@ -49,3 +49,10 @@ def test_carriers_without_a_clean_row_are_reported(spark, scratch_dir):
                         (knn_models.per_carrier_knn_search(spark, scratch_dir).collect(), "mean_cv_mse")):
         assert {r.carrier for r in rows} == {"DL", "ZZ"}
         assert all(r[score] is None and not r.is_best for r in rows if r.carrier == "ZZ")
+
+
+def test_ingest_writes_good_and_bad_lines(spark, small_dir, scratch_dir):
+    good = reports.flights_csv_ingest(spark, small_dir, f"{scratch_dir}/out").count()
+    bad = spark.read.parquet(f"{scratch_dir}/out/quarantine")
+    assert good + bad.count() == spark.read.parquet(f"{small_dir}/flight_lines.parquet").count()
+    assert bad.count() == reports.line_quarantine(spark, small_dir, f"{scratch_dir}/bad").count() > 0
