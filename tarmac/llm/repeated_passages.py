@@ -1,11 +1,17 @@
 """Removal of passages that an earlier document already has.
 
 Texts are cut into units: lines, and in them parts that begin with a capital
-letter, as sentences do and text pasted into the middle of others.  A unit's digest covers its
-words in lower case, without white space and closing punctuation.  Digests are
-grouped over the whole corpus, and a unit that an earlier document has, or that
-stands earlier in the same text, is a repeat.  Runs of repeats with enough words
-are removed; stock phrases and short sentences stay.
+letter or follow a sentence.  A unit's digest covers its words in lower case,
+without white space and closing punctuation.  Since a passage in running text
+seldom begins and ends with a unit, spans of ``MIN_WORDS`` words are digested
+too.  Of any ``MIN_WORDS`` spans in a row the one with the least digest is used,
+so that copies choose the same spans wherever they stand: a passage of
+2 x ``MIN_WORDS`` - 1 words always has one.
+
+Digests are grouped over the whole corpus, and a unit or span that an earlier
+document has, or that stands earlier in the same text, is a repeat.  Runs of
+repeats with enough words are removed; stock phrases and short sentences stay,
+as may the parts of sentences at a passage's ends.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -21,10 +28,13 @@ from pyspark.sql import types as T
 
 from tarmac.llm.storage import stored
 
-# words that a run of repeated units must have to be removed
+# words that a run of repeats must have to be removed
 MIN_WORDS = 25
-_BREAK = re.compile(r"[ \t](?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^A-Z])|[\n。！？।؟]")
+_BREAK = re.compile(r"[ \t](?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^A-Z])|(?<=[.!?])[ \t]|[\n。！？।؟]")
 _EDGES = b" .,;:!?"
+# what bytes.split() takes for words
+_WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def units(text: str) -> Iterator[tuple[int, int, int, int]]:
@@ -42,27 +52,62 @@ def units(text: str) -> Iterator[tuple[int, int, int, int]]:
             start = end
 
 
+def chosen_spans(text: str, size: int = MIN_WORDS) -> tuple[list[int], list[int]]:
+    """First word and signed 64-bit digest of the chosen spans of ``size`` words."""
+    words = text.lower().encode().split()
+    n = len(words) - size + 1
+    if n < 1:
+        return [], []
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    digests = np.zeros(n, np.uint64)
+    for i in range(size):
+        digests = digests * np.uint64(_FACTOR) + hashes[i:i + n]
+    digests = (digests ^ (digests >> np.uint64(32))) * np.uint64(_FACTOR)
+    # the upper half orders the spans; of equal ones the last counts
+    least = (digests >> np.uint64(32) << np.uint64(32)) | np.arange(n - 1, -1, -1, dtype=np.uint64)
+    width, window = 1, min(size, n)
+    while width < window:
+        step = min(width, window - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    chosen = n - 1 - np.unique(least & np.uint64(0xFFFFFFFF)).astype(np.int64)[::-1]
+    return chosen.tolist(), digests[chosen].view(np.int64).tolist()
+
+
 @F.pandas_udf(T.ArrayType(T.LongType()))
-def unit_digests(texts: pd.Series) -> pd.Series:
-    return pd.Series([list({d for *_, n, d in units(t or "") if n}) for t in texts])
+def passage_digests(texts: pd.Series) -> pd.Series:
+    return pd.Series([list({d for *_, n, d in units(t or "") if n}.union(chosen_spans(t or "")[1])) for t in texts])
+
+
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans that overlap or touch, as one."""
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(end, runs[-1][1])
+        else:
+            runs.append((start, end))
+    return runs
 
 
 def repeated_spans(text: str, repeats: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Spans of the runs of units that are in ``repeats`` or earlier in the text."""
-    spans, seen, start, end, words = [], set(), 0, 0, 0
-    for a, b, n, digest in units(text):
+    """Runs of what is in ``repeats`` or earlier in the text, and of blank lines between."""
+    found, seen = [], set()
+    for start, end, n, digest in units(text):
         if not n or digest in repeats or digest in seen:
-            if not words:
-                start = a
-            words += n
-            end = b
-        else:
-            if words >= min_words:
-                spans.append((start, end))
-            words = 0
+            found.append((start, end))
         if n:
             seen.add(digest)
-    return [*spans, (start, end)] if words >= min_words else spans
+    firsts, digests = chosen_spans(text)
+    again = []
+    for first, digest in zip(firsts, digests):
+        if digest in repeats or digest in seen:
+            again.append(first)
+        seen.add(digest)
+    if again:
+        starts = [*(m.start() for m in _WORD.finditer(text)), len(text)]
+        found += [(starts[i], starts[i + MIN_WORDS]) for i in again]
+    return [(a, b) for a, b in _joined(found) if len(text[a:b].encode().split()) >= min_words]
 
 
 def _cutter(min_words: int):
@@ -90,7 +135,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     document; those with a null doc_id lose only what repeats within them.
     Null texts stay null.
     """
-    marked = stored(docs.select("doc_id", unit_digests("text").alias("digests")), "units")
+    marked = stored(docs.select("doc_id", passage_digests("text").alias("digests")), "units")
     found = marked.select("doc_id", F.explode("digests").alias("digest"))
     # written, so that Spark can split the join below where many documents have a unit
     shared = stored(found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from conftest import make_documents, prose
 from tarmac.llm.license_scan import NOTICES, align, scan_licenses
 from tarmac.llm.repeated_passages import remove_repeats
@@ -20,6 +22,25 @@ def test_pasted_passages_go_from_later_documents(spark):
         assert kept + texts[i][at:] == row.text
 
 
+def test_passages_in_running_text_are_found_wherever_they_stand(spark):
+    draw = random.Random(5)
+    texts, passages = [], []
+    for i in range(150):
+        words = prose(1000 + i, 400).split()
+        at, size = draw.randrange(300), draw.randint(51, 60)
+        passages.append(words[at:at + size])
+        around = prose(5000 + i, 200).split()
+        to = draw.randrange(200)
+        texts.append((" ".join(words), " ".join(around[:to] + passages[-1] + around[to:]), " ".join(around)))
+    for change in (str, str.lower):
+        docs = make_documents(spark, [change(t[0]) for t in texts] + [change(t[1]) for t in texts])
+        rows = {r.doc.doc_id: r.text for r in remove_repeats(docs).collect()}
+        for i, (source, _, around) in enumerate(texts):
+            assert rows[i] == change(source)
+            left = len(rows[150 + i].split()) - len(around.split())
+            assert 0 <= left <= len(passages[i]) - 25
+
+
 def test_repeats_of_odd_documents(odd_documents, no_documents):
     rows = remove_repeats(odd_documents).collect()
     assert len(rows) == odd_documents.count()
