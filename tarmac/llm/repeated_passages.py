@@ -8,10 +8,11 @@ too.  Of any ``MIN_WORDS`` spans in a row the one with the least digest is used,
 so that copies choose the same spans wherever they stand: a passage of
 2 x ``MIN_WORDS`` - 1 words always has one.
 
-Digests are grouped over the whole corpus, and a unit or span that an earlier
-document has, or that stands earlier in the same text, is a repeat.  Runs of
-repeats with enough words are removed; stock phrases and short sentences stay,
-as may the parts of sentences at a passage's ends.
+Digests are grouped over the whole corpus, and what an earlier document has, or
+what stands earlier in the same text, is a repeat.  Of a line, however short,
+only the earliest copy stays.  Inside lines, runs of repeats with enough words
+are removed; stock phrases and short sentences stay there, as may the parts of
+sentences at a passage's ends.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from tarmac.llm.storage import stored
 
-# words that a run of repeats must have to be removed
+# words that a run of repeats must have to be removed, unless it is a whole line
 MIN_WORDS = 25
 _BREAK = re.compile(r"[ \t](?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^A-Z])|(?<=[.!?])[ \t]|[\n。！？।؟]")
 _EDGES = b" .,;:!?"
@@ -52,6 +53,22 @@ def units(text: str) -> Iterator[tuple[int, int, int, int]]:
             start = end
 
 
+def lines(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start, end and signed 64-bit digest of each line with a word.
+
+    The digests differ from those of units, so that a line repeats only lines.
+    """
+    start = 0
+    for line in text.split("\n"):
+        end = min(start + len(line) + 1, len(text))
+        words = line.lower().encode().split()
+        if words:
+            joined = b" ".join(words)
+            digest = xxhash.xxh64_intdigest(joined.strip(_EDGES) or joined, 1)
+            yield start, end, digest - (digest >> 63 << 64)
+        start = end
+
+
 def chosen_spans(text: str, size: int = MIN_WORDS) -> tuple[list[int], list[int]]:
     """First word and signed 64-bit digest of the chosen spans of ``size`` words."""
     words = text.lower().encode().split()
@@ -76,7 +93,8 @@ def chosen_spans(text: str, size: int = MIN_WORDS) -> tuple[list[int], list[int]
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def passage_digests(texts: pd.Series) -> pd.Series:
-    return pd.Series([list({d for *_, n, d in units(t or "") if n}.union(chosen_spans(t or "")[1])) for t in texts])
+    return pd.Series([list({d for *_, n, d in units(t) if n}.union(chosen_spans(t)[1], (d for *_, d in lines(t))))
+                      for t in texts.fillna("")])
 
 
 def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -91,8 +109,13 @@ def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def repeated_spans(text: str, repeats: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Runs of what is in ``repeats`` or earlier in the text, and of blank lines between."""
-    found, seen = [], set()
+    """Lines, and runs of at least ``min_words``, that are in ``repeats`` or earlier in the text."""
+    found, whole, seen = [], [], set()
+    for start, end, digest in lines(text):
+        if digest in repeats or digest in seen:
+            whole.append((start, end))
+        seen.add(digest)
+    found += whole
     for start, end, n, digest in units(text):
         if not n or digest in repeats or digest in seen:
             found.append((start, end))
@@ -107,7 +130,7 @@ def repeated_spans(text: str, repeats: set[int], min_words: int) -> list[tuple[i
     if again:
         starts = [*(m.start() for m in _WORD.finditer(text)), len(text)]
         found += [(starts[i], starts[i + MIN_WORDS]) for i in again]
-    return [(a, b) for a, b in _joined(found) if len(text[a:b].encode().split()) >= min_words]
+    return _joined(whole + [(a, b) for a, b in _joined(found) if len(text[a:b].encode().split()) >= min_words])
 
 
 def _cutter(min_words: int):
@@ -127,7 +150,7 @@ def _cutter(min_words: int):
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Remove from each document the passages that an earlier one has.
+    """Remove from each document the lines and passages that an earlier one has.
 
     Documents rank by ``doc_id``.  Returns one row per row of ``docs``: ``doc``,
     a struct of all its columns, ``text`` without the repeats, and ``removed``,

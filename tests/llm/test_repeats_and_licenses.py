@@ -12,7 +12,7 @@ def test_pasted_passages_go_from_later_documents(spark):
     texts = [f"{prose(2, 50)} {common} {passage} {prose(3, 30)}", f"{prose(4, 41)} {passage} {prose(5, 48)}\n{common}",
              f"{prose(6, 90)}\n{common}", f"{prose(7, 20)}\n{passage.upper()}"]
     rows = {r.doc.doc_id: r for r in remove_repeats(make_documents(spark, texts)).collect()}
-    assert [rows[i].text for i in (0, 2)] == [texts[0], texts[2]] and not rows[0].removed
+    assert [rows[i].text for i in (0, 2)] == [texts[0], prose(6, 90) + "\n"] and not rows[0].removed
     assert passage not in rows[1].text and prose(4, 41) in rows[1].text and prose(5, 48) in rows[1].text
     for i, row in rows.items():
         kept, at = "", 0
@@ -41,6 +41,15 @@ def test_passages_in_running_text_are_found_wherever_they_stand(spark):
             assert 0 <= left <= len(passages[i]) - 25
 
 
+def test_only_the_earliest_copy_of_a_line_stays(spark):
+    line = "Share this page."
+    texts = [f"{prose(1, 30)}\n{line}\n{prose(2, 30)}", f"{prose(3, 30)}\n{line}\n{prose(4, 30)}\n{line}",
+             f"{prose(5, 30)} {line} {prose(6, 30)}", line, f"{prose(7, 9)}\n\n{line.upper()}\n\n{prose(8, 9)}"]
+    rows = {r.doc.doc_id: r.text for r in remove_repeats(make_documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(5)] == [
+        texts[0], f"{prose(3, 30)}\n{prose(4, 30)}\n", texts[2], "", f"{prose(7, 9)}\n\n\n{prose(8, 9)}"]
+
+
 def test_repeats_of_odd_documents(odd_documents, no_documents):
     rows = remove_repeats(odd_documents).collect()
     assert len(rows) == odd_documents.count()
