@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.joins import maybe_broadcast
 
-# labelled URLs that the trees are trained on, at most
-MAX_LABELLED = 50_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -78,7 +75,7 @@ def _suffix_statistics(judged: DataFrame) -> DataFrame:
     return judged.groupBy("suffix").agg(F.log1p(F.count("*")).alias("suffix_urls"), rate.alias("suffix_blocked"))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], max_labelled: int = MAX_LABELLED) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """Judge the URL of every page.
 
     Reads ``page_id`` and ``url`` and returns, for each row, page_id, host,
@@ -102,15 +99,16 @@ def judge_urls(pages: DataFrame, rules: list[Rule], max_labelled: int = MAX_LABE
         *[F.col(n).alias(f"f_{n}") for n in names[-2:]])
     labelled = known.where("rule_verdict is not null").select(
         F.expr("double(rule_verdict = 'block')").alias("label"), *[f"f_{n}" for n in names])
-    sample = labelled.orderBy(F.xxhash64(*labelled.columns), *labelled.columns).limit(max_labelled)
+    # URLs with equal features count as one row that weighs as much as all of them
+    distinct = labelled.groupBy(*labelled.columns).agg(F.count("*").alias("urls")).sortWithinPartitions(*labelled.columns)
     vectors = VectorAssembler(inputCols=[f"f_{n}" for n in names], outputCol="features")
-    sample = vectors.transform(sample).select("label", "features").repartition(8).cache()
-    kinds = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    sample = vectors.transform(distinct).select("label", "features", "urls").cache()
+    kinds = {row["label"]: row["urls"] for row in sample.groupBy("label").agg(F.sum("urls").alias("urls")).collect()}
     if len(kinds) < 2:
         sample.unpersist()
         return known.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", F.lit("allow")).alias("verdict"))
     # both kinds weigh the same, however many URLs each rule happens to fit
-    weighted = sample.withColumn("weight", F.when(F.col("label") == 1, 1 / kinds[1.0]).otherwise(1 / kinds[0.0]) * sum(kinds.values()) / 2)
+    weighted = sample.withColumn("weight", F.col("urls") * F.when(F.col("label") == 1, 1 / kinds[1.0]).otherwise(1 / kinds[0.0]) * sum(kinds.values()) / 2)
     model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=5, weightCol="weight").fit(weighted)
     sample.unpersist()
     blocked = vector_to_array("probability")[1] >= 0.5

@@ -41,6 +41,15 @@ def test_trees_learn_what_the_rules_block(spark):
     assert [r.verdict for r in found] == ["allow", "block"]
 
 
+def test_trees_see_every_kind_of_url_however_often_one_occurs(spark):
+    # made-up URLs: two that occur very often, and two that no rule fits
+    often = spark.range(120_000).selectExpr(
+        "id as page_id", "if(id % 2 = 0, 'http://site.com/blog/post', 'http://c1.net/es/8123912?a=1&b=2') as url")
+    new = spark.createDataFrame([(-2, "http://other.org/blog/post"), (-1, "http://d1.org/x/8123912?a=1&b=2")], often.schema)
+    found = judge_urls(often.union(new), URL_RULES).where("rule is null").orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["allow", "block"]
+
+
 def test_every_split_owns_its_records():
     payloads = [os.urandom(n) for n in (0, 10, 100_000, 3, 70_000)] + [gzip.compress(b"WARC/1.1 not a record") * 3]
     data = b"".join(gzip.compress(make_record(i, "u", p, "d", None, "t")) for i, p in enumerate(payloads))
