@@ -1,4 +1,4 @@
-"""Search for licence notices in documents.
+"""Search for licence texts, file headers and short notices in documents.
 
 A notice is found by aligning it with the text as patience diff does: words that
 both have exactly once are anchors, the longest run of anchors in common order
@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,6 +36,55 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
 
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version. "
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} for more details.")
+# what stands at the top of source files, by SPDX identifier
+HEADERS = {
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                  "compliance with the License. You may obtain a copy of the License at "
+                  "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                  'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
+                  "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                  "permissions and limitations under the License.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+               "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+} | {f"{short}-{version}": _GNU_HEADER.format(name, version.removesuffix(".0"), name) for short, version, name in (
+    ("GPL", "2.0", "General Public License"), ("GPL", "3.0", "General Public License"),
+    ("LGPL", "2.1", "Lesser General Public License"), ("LGPL", "3.0", "Lesser General Public License"),
+    ("AGPL", "3.0", "Affero General Public License"))}
+
+
+def license_texts() -> dict[str, str]:
+    """The full licence texts that come with the library, by SPDX identifier."""
+    folder = files("tarmac.llm").joinpath("licenses")
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(folder.iterdir(), key=lambda f: f.name)}
+
+
+class Template:
+    """The words of a text to be found, and where each of them stands."""
+
+    def __init__(self, name: str, text: str):
+        self.name = name
+        self.words = _WORD.findall(text.lower())
+        self.places: dict[str, list[int]] = {}
+        for i, word in enumerate(self.words):
+            self.places.setdefault(word, []).append(i)
+        # words that tell most come first
+        self.telling = sorted(self.places, key=lambda w: (-len(w) * len(self.places[w]), w))
+
+    def is_likely(self, present: set[str], min_coverage: float) -> bool:
+        """Whether enough of the words are present."""
+        left = len(self.words)
+        for word in self.telling:
+            if word not in present:
+                left -= len(self.places[word])
+                if left < min_coverage * len(self.words):
+                    return False
+        return True
+
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     """Positions of matched words of two texts, in ascending order in both."""
@@ -75,7 +125,7 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
-def find_notices(text: str, notices: dict[str, list[str]], min_coverage: float) -> Iterator[tuple[str, float, int, int]]:
+def find_notices(text: str, templates: list[Template], min_coverage: float) -> Iterator[tuple[str, float, int, int]]:
     """Name, coverage, start and end of each notice's occurrences in a text.
 
     Only notices of whose words the text has enough are aligned.  Each place
@@ -84,15 +134,14 @@ def find_notices(text: str, notices: dict[str, list[str]], min_coverage: float)
     """
     lowered = text.lower()
     present = set(_WORD.findall(lowered))
-    likely = {name: words for name, words in notices.items()
-              if sum(w in present for w in words) >= min_coverage * len(words)}
+    likely = [t for t in templates if t.is_likely(present, min_coverage)]
     if not likely:
         return
     spans = [m.span() for m in _WORD.finditer(lowered)]
     words = [lowered[a:b] for a, b in spans]
     found = []
-    for name, notice in likely.items():
-        places = {w: [i for i, x in enumerate(notice) if x == w] for w in notice}
+    for template in likely:
+        name, notice, places = template.name, template.words, template.places
         starts = Counter(i - at for i, w in enumerate(words) if w in places for at in places[w])
         slack, taken = max(2, len(notice) // 4), -len(notice)
         # an aligned notice has at most ``slack`` words inserted or missing before most of its words
@@ -118,13 +167,14 @@ FOUND = T.ArrayType(T.StructType([
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Find licence notices in whole texts.
+    """Find licences in whole texts: by default full texts, file headers and short notices.
 
     Returns doc_id, license, coverage, and start and end of the notice in the
     text, one row per notice found.  Documents without one, null and empty
     texts have no row; repeated rows are scanned each.
     """
-    templates = {name: _WORD.findall(text.lower()) for name, text in (notices or NOTICES).items()}
+    sources = [notices] if notices else [NOTICES, HEADERS, license_texts()]
+    templates = [Template(name, text) for source in sources for name, text in source.items()]
 
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.Series:

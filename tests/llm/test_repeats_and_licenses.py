@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 
 from conftest import make_documents, prose
-from tarmac.llm.license_scan import NOTICES, align, scan_licenses
+from tarmac.llm.license_scan import HEADERS, NOTICES, align, license_texts, scan_licenses
 from tarmac.llm.repeated_passages import remove_repeats
 
 
@@ -78,3 +78,13 @@ def test_notices_are_found_where_they_stand(spark, odd_documents, no_documents):
         (0, "MIT"), (1, "MIT"), (1, "MIT"), (2, "BSD-3-Clause"), (4, "BSD-3-Clause"), (5, "CC-BY-SA-4.0")]
     assert all(texts[r.doc_id][r.start:r.end] == mit for r in rows if r.license == "MIT")
     assert scan_licenses(odd_documents).count() == scan_licenses(no_documents).count() == 0
+
+
+def test_full_texts_and_headers_are_found_for_any_holder(spark):
+    # the holder is made up
+    known = [*license_texts().items(), *HEADERS.items()]
+    texts = [f"{prose(i, 60)}\nCopyright (c) 2031 Example Holder and others\n"
+             + text.replace("<copyright holders>", "Example Holder").replace("The Regents of the University of California", "Example Holder")
+             + f"\n{prose(i + 100, 60)}" for i, (_, text) in enumerate(known)]
+    rows = scan_licenses(make_documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == [(i, name) for i, (name, _) in enumerate(known)]
