@@ -9,10 +9,11 @@ the notice's words that are matched is its coverage.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from importlib.resources import files
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -154,6 +155,21 @@ def find_notices(text: str, templates: list[Template], min_coverage: float) -> I
                 first, last = low + matches[0][1], low + matches[-1][1]
                 found.append((len(matches), name, len(matches) / len(notice), first, last))
                 taken = last + 1
+        # words inserted at several points spread the matches over up to ``slack`` + 1 offsets
+        offsets = sorted(starts)
+        total = [0, *accumulate(starts[s] for s in offsets)]
+        places_taken = [f[3:] for f in found if f[1] == name]
+        step, tried = 1 + slack // 8, -len(notice) - 1
+        for k, start in enumerate(offsets):
+            if (start < tried or total[bisect_right(offsets, start + slack)] - total[k] < min_coverage * len(notice)
+                    or any(first - slack <= start <= last for first, last in places_taken)):
+                continue
+            tried, low = start + step, max(0, start)
+            matches = align(notice, words[low:max(0, start + step + slack + len(notice))])
+            if len(matches) >= min_coverage * len(notice):
+                first, last = low + matches[0][1], low + matches[-1][1]
+                found.append((len(matches), name, len(matches) / len(notice), first, last))
+                places_taken.append((first, last))
     used: list[tuple[int, int]] = []
     for _, name, coverage, first, last in sorted(found, key=lambda f: (-f[0] * f[2], f[3], f[1])):
         if all(last < a or first > b for a, b in used):

@@ -88,3 +88,12 @@ def test_full_texts_and_headers_are_found_for_any_holder(spark):
              + f"\n{prose(i + 100, 60)}" for i, (_, text) in enumerate(known)]
     rows = scan_licenses(make_documents(spark, texts)).collect()
     assert sorted((r.doc_id, r.license) for r in rows) == [(i, name) for i, (name, _) in enumerate(known)]
+
+
+def test_notices_are_found_with_words_inserted_at_several_points(spark):
+    notice = "This work is hereby licensed under the standard GNU General Public software License, version 3"
+    texts = [notice, f"{prose(1, 50)} {notice}. {prose(2, 50)} {notice}. {NOTICES['GPL-3.0']}."]
+    rows = scan_licenses(make_documents(spark, texts)).collect()
+    assert sorted((r.doc_id, texts[r.doc_id][r.start:r.end]) for r in rows) == [
+        (0, notice), (1, notice), (1, notice), (1, NOTICES["GPL-3.0"])]
+    assert {r.license for r in rows} == {"GPL-3.0"}
