@@ -103,12 +103,15 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     distinct = labelled.groupBy(*labelled.columns).agg(F.count("*").alias("urls")).sortWithinPartitions(*labelled.columns)
     vectors = VectorAssembler(inputCols=[f"f_{n}" for n in names], outputCol="features")
     sample = vectors.transform(distinct).select("label", "features", "urls").cache()
-    kinds = {row["label"]: row["urls"] for row in sample.groupBy("label").agg(F.sum("urls").alias("urls")).collect()}
+    totals = sample.groupBy("label").agg(F.sum("urls").alias("urls"), F.count("*").alias("vectors")).collect()
+    kinds = {row["label"]: row["urls"] for row in totals}
     if len(kinds) < 2:
         sample.unpersist()
         return known.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", F.lit("allow")).alias("verdict"))
     # both kinds weigh the same, however many URLs each rule happens to fit
-    weighted = sample.withColumn("weight", F.col("urls") * F.when(F.col("label") == 1, 1 / kinds[1.0]).otherwise(1 / kinds[0.0]) * sum(kinds.values()) / 2)
+    # each tree passes over the rows several times, so that neither many small tasks nor few large ones will do
+    parts = max(8, sum(row["vectors"] for row in totals) // 50_000)
+    weighted = sample.repartition(parts).withColumn("weight", F.col("urls") * F.when(F.col("label") == 1, 1 / kinds[1.0]).otherwise(1 / kinds[0.0]) * sum(kinds.values()) / 2)
     model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=5, weightCol="weight").fit(weighted)
     sample.unpersist()
     blocked = vector_to_array("probability")[1] >= 0.5
