@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import math
 import os
 
 import duckdb
 
-TABLES = ("flights", "flight_lines", "airports", "departure_reports")
+
+def data_root() -> str:
+    """The folder that holds the test tables of each size."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view for each Parquet file of the folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -15,6 +15,7 @@ from tarmac.operators.polynomial import poly_terms
 from tarmac.plans import departures, jobs, knn_models, polynomial_models, reports
 from tarmac.plans import departures_sql, jobs_sql, knn_sql
 from tarmac.plans.reports_sql import KEYED_CTE
+from tarmac.sources import csv_files
 from tarmac.sources.csv_files import read_flight_csv, write_csv
 from tarmac.sources.tables import read_flights
 
@@ -97,10 +98,13 @@ def test_extract_and_clean_jobs_match_sql(spark, small_dir, scratch_dir):
     assert_same_rows(cleaned, con, jobs_sql.CLEAN_FLIGHTS_SQL)
 
 
-def test_two_part_output(spark, small_dir, scratch_dir):
+def test_two_part_output(spark, small_dir, scratch_dir, monkeypatch):
+    # two files, also where a part has more rows than other files may
+    monkeypatch.setattr(csv_files, "MAX_RECORDS_PER_FILE", 10)
     df = jobs.repartition_output(spark, small_dir, out_dir=scratch_dir)
     parts = {r["part"]: r["count"] for r in df.groupBy("part").count().collect()}
     assert sorted(parts) == [0, 1] and min(parts.values()) > 0
+    assert df.select(F.input_file_name()).distinct().count() == 2
     assert df.count() == reports.carrier_filter(spark, small_dir).count()
 
 

@@ -140,6 +140,19 @@ def test_knn_ties_go_to_smaller_key(spark):
     assert row["pred_5"] is None
 
 
+def test_knn_at_both_ends_of_the_integers(spark):
+    low, high = -(2**31), 2**31 - 1
+    ends = [(o, d, x) for o in (low, high, 0) for d in (low, high) for x in (low, high - 1, high)]
+    rows = [("X", f"k{i:03d}", *ends[i % len(ends)], i, i % 4 == 0, None if i % 4 == 0 else i % 3) for i in range(72)]
+    got = {r.row_key: r for r in neighbors.knn_predictions(_knn_frame(spark, rows), ["Carrier"], [1, 5, 40]).collect()}
+    for q in rows:
+        near = sorted((sum((a - b) ** 2 for a, b in zip(q[2:5], c[2:5])), c[1], c[5])
+                      for c in rows if not c[6] and (q[6] or c[7] != q[7]))
+        for k in (1, 5, 40):
+            want = np.mean([c[2] for c in near[:k]]) if len(near) >= k else None
+            assert got[q[1]][f"pred_{k}"] == (want if want is None else pytest.approx(want)), (q, k)
+
+
 @pytest.mark.parametrize("crowded", [2000, 3])
 def test_grid_knn_equals_brute_force(spark, crowded):
     rng = np.random.default_rng(7)
