@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-# lattice edges that a task keeps for words that come again
-MAX_EDGES = 8_000_000
+# memory for the lattices of words that come again, in each task
+MAX_CACHE_BYTES = 64 << 20
 # words that are sampled at once
 BLOCK_WORDS = 20_000
 
@@ -98,8 +98,12 @@ class Lattices:
     def clear(self) -> None:
         self.end: dict[str, int] = {}
         # edge 0 belongs to no node, and ends every search
-        self.upper, self.piece, self.previous = array("d", [0]), array("i", [0]), array("q", [-1])
-        self.last, self.nodes = array("q"), 0
+        self.upper, self.piece, self.previous = array("d", [0]), array("i", [0]), array("i", [-1])
+        self.last, self.nodes = array("i"), 0
+
+    def size(self) -> int:
+        """About how many bytes the lattices take, with some 150 for a word and its entry."""
+        return sum(a.itemsize * len(a) for a in (self.upper, self.piece, self.previous, self.last)) + 150 * len(self.end)
 
     def add(self, words: list[str]) -> None:
         """Build the lattices of words that are not there yet, all at once.
@@ -149,10 +153,10 @@ class Lattices:
 
         self.end.update(zip(words, (self.nodes + np.flatnonzero(first)[1:] - 1).tolist()))
         last = np.concatenate([head + edges - 1, len(upper) + chain])
-        self.last.frombytes((last + len(self.upper)).tobytes())
+        self.last.frombytes((last + len(self.upper)).astype(np.int32).tobytes())
         self.upper.frombytes(np.concatenate([upper, self.nodes + size + chain + 1.0]).tobytes())
         self.piece.frombytes(np.concatenate([piece, raw[np.repeat(last_byte, inner) - to_go]]).tobytes())
-        self.previous.frombytes(np.concatenate([previous, chain_before]).tobytes())
+        self.previous.frombytes(np.concatenate([previous, chain_before]).astype(np.int32).tobytes())
         self.nodes += size + len(chain)
 
     @staticmethod
@@ -213,7 +217,7 @@ class Lattices:
 def encode_texts(lattices: Lattices, texts: list[str], keys: list[int | None]) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, and how many each text has."""
     words, seeds, counts = [], [], []
-    if len(lattices.upper) > MAX_EDGES:
+    if lattices.size() > MAX_CACHE_BYTES:
         lattices.clear()
     for text, key in zip(texts, keys):
         own = text.split(" ")
@@ -230,8 +234,9 @@ def encode_texts(lattices: Lattices, texts: list[str], keys: list[int | None]) -
 def encode_documents(docs: DataFrame, model: str | None = None, sharpness: float = 1.0) -> DataFrame:
     """Sample a segmentation for each document, seeded by its doc_id.
 
-    Returns doc_id, text and ``ids``.  Null texts are encoded as empty ones,
-    which have the piece for a space alone.  Repeated rows get equal ids.
+    Returns doc_id, text, ``ids`` and ``restored``, whether the ids decode to the
+    text again.  Null texts are encoded as empty ones, which have the piece for a
+    space alone.  Repeated rows get equal ids.  An empty table gives an empty result.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces(model or default_model(), sharpness))
 
@@ -246,13 +251,16 @@ def encode_documents(docs: DataFrame, model: str | None = None, sharpness: float
                     size += texts[-1].count(" ") + 1
                 part = batch.slice(at, len(texts))
                 ids, sizes = encode_texts(lattices, texts, part.column(0).to_pylist())
-                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+                ends = np.cumsum(sizes)
+                offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+                restored = [pieces.value.decode(own) == text for own, text in zip(np.split(ids, ends[:-1]), texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.ListArray.from_arrays(offsets, pa.array(ids))], names=["doc_id", "text", "ids"])
+                    [*part.columns, pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(restored)],
+                    names=["doc_id", "text", "ids", "restored"])
                 at += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, text string, ids array<int>")
+        encode, "doc_id long, text string, ids array<int>, restored boolean")
 
 
 def decode_column(ids: Column, model: str | None = None) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
+    filter_audit,
     host_quality,
     license_scan,
     packing,
@@ -17,9 +18,11 @@ from tarmac.llm import (
     quality_ranking,
     repeated_passages,
     simhash_dedup,
+    toxicity,
     url_filter,
     warc,
     weighted_sampling,
+    whitening,
 )
 from tarmac.session import new_work_dir
 from tarmac.sources.tables import read_table
@@ -113,6 +116,27 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of each document, and whether it decodes to the same text."""
-    encoded = piece_sampling.encode_documents(read_table(spark, tables_dir, "documents"))
-    restored = piece_sampling.decode_column(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "ids", restored.alias("restored"))
+    return piece_sampling.encode_documents(read_table(spark, tables_dir, "documents")).select("doc_id", "ids", "restored")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each language, what five filters keep and remove in every order that they can run in."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return filter_audit.audit_filters(filter_audit.with_failures(docs, part="lang"), read_table(spark, tables_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from the labels that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    return toxicity.score_documents(docs, labels).select("doc.doc_id", "score", "predicted").select(
+        "doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of each embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    whitened = whitening.whiten_vectors(vectors, components=16)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    return whitened.select("row.vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")

@@ -4,7 +4,7 @@ import random
 
 import xxhash
 
-from conftest import make_documents, prose
+from made_documents import make_documents, prose
 from tarmac.llm import simhash_dedup
 from tarmac.llm.components import connected_components
 from tarmac.llm.simhash_dedup import drop_near_duplicates, near_duplicates, near_links, simhash

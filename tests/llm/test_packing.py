@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from conftest import make_documents, prose
+from made_documents import make_documents, prose
 from tarmac.llm.packing import byte_bpe, cut, default_tokenizer, pack_documents
 
 

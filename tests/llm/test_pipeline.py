@@ -3,7 +3,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
-from conftest import make_documents
+from made_documents import make_documents
 
 
 def test_stages_keep_the_columns_and_pack_what_is_left(spark, medium_dir):

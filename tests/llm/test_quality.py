@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import make_documents, prose
+from made_documents import make_documents, prose
 from tarmac.llm.host_quality import host_verdicts, judge_documents, measure_text
 from tarmac.llm.quality_ranking import THRESHOLD, fit_ranking, score_documents
 from tarmac.llm.queries import quality_scores

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import make_documents, prose
+from made_documents import make_documents, prose
 from tarmac.llm.license_scan import HEADERS, NOTICES, align, license_texts, scan_licenses
 from tarmac.llm.repeated_passages import remove_repeats
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from conftest import make_documents, prose
+from made_documents import make_documents, prose
 from tarmac.llm.piece_sampling import SPACE, Lattices, Pieces, decode_column, default_model, encode_documents, encode_texts
 from tarmac.llm.weighted_sampling import Sampler, fingerprint_documents, likeness, with_next_document
 
