@@ -25,7 +25,7 @@ from tarmac.session import stored
 
 # labelled documents that the lexicon and the models are learned from, at most
 MAX_LABELLED = 12_000
-MAX_TERMS = 200
+MAX_TERMS = 100
 THRESHOLD = 0.5
 
 # a term is the beginning of a word, of these lengths, or a whole shorter word
@@ -141,16 +141,17 @@ def infer_labels(votes: np.ndarray, given: np.ndarray, rounds: int = 50) -> np.n
     its votes go together with others within a kind (correlation), and the error
     rates of the given labels.  A voter with correlated ones shares its weight with them.
     """
-    belief = np.where(given == 1, 0.95, 0.05)
+    belief, together = np.where(given == 1, 0.95, 0.05), votes.T @ votes
     for _ in range(rounds):
         kinds = 1 - belief, belief
         share = np.clip(belief.mean(), 1e-6, 1 - 1e-6)
-        rates = [(w @ votes + 0.5 * votes.mean(0)) / (w.sum() + 0.5) for w in kinds]
-        rates = [np.clip(rate, 1e-6, 1 - 1e-6) for rate in rates]
-        rest = np.vstack([(votes - rate) * np.sqrt(w)[:, None] for rate, w in zip(rates, kinds)])
-        size = np.sqrt((rest**2).sum(0)) + 1e-9
-        alike = np.square(rest.T @ rest / np.outer(size, size))
+        means = [w @ votes / w.sum() for w in kinds]
+        within = together - sum(w.sum() * np.outer(m, m) for w, m in zip(kinds, means))
+        size = np.sqrt(np.maximum(np.diag(within), 1e-9))
+        alike = np.square(within / np.outer(size, size))
         np.fill_diagonal(alike, 1)
+        # half a document more keeps a voter that never votes in one kind from deciding alone
+        rates = [np.clip((w.sum() * m + 0.5 * votes.mean(0)) / (w.sum() + 0.5), 1e-6, 1 - 1e-6) for w, m in zip(kinds, means)]
         own = 1 / alike.sum(0)
         odds = math.log(share / (1 - share)) + votes @ (own * np.log(rates[1] / rates[0])) + (1 - votes) @ (
             own * np.log((1 - rates[1]) / (1 - rates[0])))
@@ -204,12 +205,12 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX
     """
     chosen = (labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled))
-    # of texts that share an id only one is taken, so that the bound holds
+    # of texts that share an id only one is taken, so that the bound holds; of copies too, as they say nothing new
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
-        F.min("text").alias("text")), "labelled-texts")
+        F.min("text").alias("text")).select("toxic", "text").distinct(), "labelled-texts")
     lexicon = mine_lexicon(sample)
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def votes(texts: pd.Series) -> pd.Series:
         return pd.Series(list(lexicon.votes(texts.tolist())), index=texts.index, dtype=object)
 
@@ -217,7 +218,7 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX
     given = seen["toxic"].to_numpy()
     if not len(given) or given.min() == given.max():
         return float(given.mean()) if len(given) else 0.0
-    x = np.stack(seen["x"])
+    x = np.stack(seen["x"]).astype(float)
     return fit_classifier(lexicon, x, infer_labels(x[:, len(lexicon.terms):], given))
 
 
