@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import is_bad_int, is_empty, strict_int, trim_field
+from tarmac.operators.cleaning import clean_predicate
 from tarmac.schema import FLIGHT_COLUMNS, INT_FLIGHT_COLUMNS
 
 LINE_KEY = ("source_file", "line_no")
@@ -106,6 +107,14 @@ def utc_date(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def landed_flights(lines: DataFrame) -> DataFrame:
+    """Distinct clean flight rows of all landed lines, with ``landing_date``, the UTC
+    day on which each landed first; landing it again later changes nothing."""
+    good = parse_lines(lines).where(F.col("bad_field").isNull()).where(clean_predicate())
+    first = good.groupBy(*FLIGHT_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
+    return first.select(*FLIGHT_COLUMNS, utc_date(F.col("landed_at")).alias("landing_date"))
+
+
 def flight_date_before(landing_date: F.Column, day: F.Column) -> F.Column:
     """The latest date on or before ``landing_date`` whose day of month is ``day``.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import polynomial as poly
-from tarmac.operators.departures import STATUS_COLUMNS, current_status, merge_status
+from tarmac.operators.departures import STATUS_COLUMNS, STATUS_ORDER, current_status, merge_status
 from tarmac.plans.polynomial_models import BY, keyed_flights
 from tarmac.schema import DEFAULT_CARRIER, MODEL_FEATURES
 from tarmac.session import new_work_dir
@@ -57,6 +59,25 @@ def departure_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spans.withColumn("delay_change", F.col("last_dep_delay").cast("long") - F.col("first_dep_delay"))
 
 
+def departure_status_as_of(spark: SparkSession, tables_dir: str, leads: Sequence[int] = (60, 30, 10)) -> DataFrame:
+    """What was known of each departure some minutes before its last report.
+
+    One row per departure and lead, also where nothing was reported by then.  The
+    reports are read once for all leads, and each task reduces its own first, so
+    that a departure with many reports holds up no other."""
+    reports = read_departure_reports(spark, tables_dir).select(*STATUS_COLUMNS)
+    final = current_status(reports).select("departure_id", F.struct("reported_at", "DepDelay").alias("final"))
+    status = F.struct(*STATUS_ORDER)
+    known = reports.join(final, "departure_id").groupBy("departure_id", "final").agg(*[
+        F.max(F.when(F.col("reported_at") <= F.col("final.reported_at") - F.expr(f"interval {lead} minutes"), status)).alias(str(lead))
+        for lead in leads])
+    each = F.array(*[F.struct(F.lit(lead).alias("lead_minutes"), F.col(f"`{lead}`").alias("known")) for lead in leads])
+    return known.select("departure_id", "final", F.inline(each)).select(
+        "departure_id", "lead_minutes", F.col("known.reported_at").alias("known_at"), F.col("known.DepDelay").alias("known_dep_delay"),
+        F.col("final.DepDelay").alias("final_dep_delay"),
+        (F.col("known.DepDelay").cast("long") - F.col("final.DepDelay")).alias("error_minutes"))
+
+
 def fit_departure_model(flights: DataFrame, carrier: str, degree: int) -> tuple[DataFrame, DataFrame]:
     """Coefficients (full training model) and scaling of the degree-``degree``
     polynomial model of one carrier's historical flights."""

@@ -37,3 +37,19 @@ WITH clean AS (
 )
 SELECT clean.*, lower, upper FROM clean JOIN bounds USING (Carrier) WHERE change < lower OR change > upper
 """
+
+DEPARTURE_STATUS_AS_OF_SQL = f"""
+WITH final AS ({DEPARTURE_STATUS_UPSERT_SQL}),
+leads AS (SELECT unnest([60, 30, 10]) AS lead_minutes),
+known AS (
+    SELECT r.*, lead_minutes, row_number() OVER (
+        PARTITION BY r.departure_id, lead_minutes
+        ORDER BY r.reported_at DESC, r.DepDelay DESC NULLS LAST) AS place
+    FROM departure_reports r JOIN final USING (departure_id), leads
+    WHERE r.reported_at <= final.reported_at - to_minutes(lead_minutes)
+)
+SELECT final.departure_id, lead_minutes, known.reported_at AS known_at, known.DepDelay AS known_dep_delay,
+       final.DepDelay AS final_dep_delay, known.DepDelay::BIGINT - final.DepDelay AS error_minutes
+FROM final CROSS JOIN leads
+LEFT JOIN (SELECT * FROM known WHERE place = 1) known USING (departure_id, lead_minutes)
+"""
