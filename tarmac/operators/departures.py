@@ -12,7 +12,7 @@ batching of the reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STATUS_ORDER = (
@@ -49,3 +49,17 @@ def merge_status(status: DataFrame, batch: DataFrame) -> DataFrame:
     the stored one, an older one never does, repeats change nothing."""
     cols = list(STATUS_COLUMNS)
     return current_status(status.select(*cols).unionByName(batch.select(*cols)))
+
+
+def status_spans(reports: DataFrame) -> DataFrame:
+    """How long each status of a departure was valid: ``valid_from`` up to, but not at, ``valid_to``.
+
+    Of reports made at the same time the one counts that decides the current status;
+    reports that change nothing don't begin a new span.  The last span is open."""
+    values = [c for c in STATUS_COLUMNS if c not in ("departure_id", "reported_at")]
+    counting = reports.groupBy("departure_id", "reported_at").agg(F.max(F.struct(*STATUS_ORDER)).alias("s"))
+    in_time = Window.partitionBy("departure_id").orderBy("valid_from")
+    status = F.struct(*[f"s.{c}" for c in values])
+    rows = counting.select("departure_id", F.col("reported_at").alias("valid_from"), status.alias("status"))
+    changes = rows.withColumn("before", F.lag("status").over(in_time)).where(~F.col("before").eqNullSafe(F.col("status")))
+    return changes.select("departure_id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "status.*")

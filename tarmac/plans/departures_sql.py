@@ -53,3 +53,20 @@ SELECT final.departure_id, lead_minutes, known.reported_at AS known_at, known.De
 FROM final CROSS JOIN leads
 LEFT JOIN (SELECT * FROM known WHERE place = 1) known USING (departure_id, lead_minutes)
 """
+
+DEPARTURE_STATUS_INTERVALS_SQL = """
+WITH counting AS (
+    SELECT * FROM departure_reports QUALIFY row_number() OVER (
+        PARTITION BY departure_id, reported_at
+        ORDER BY DepDelay DESC NULLS LAST, DayofMonth DESC NULLS LAST, DayOfWeek DESC NULLS LAST, Carrier DESC NULLS LAST,
+                 OriginAirportID DESC NULLS LAST, DestAirportID DESC NULLS LAST) = 1
+), compared AS (
+    SELECT *, row_number() OVER w AS place,
+           lag((DayofMonth, DayOfWeek, Carrier, OriginAirportID, DestAirportID, DepDelay)) OVER w
+               IS NOT DISTINCT FROM (DayofMonth, DayOfWeek, Carrier, OriginAirportID, DestAirportID, DepDelay) AS same
+    FROM counting WINDOW w AS (PARTITION BY departure_id ORDER BY reported_at)
+)
+SELECT departure_id, reported_at AS valid_from, lead(reported_at) OVER (PARTITION BY departure_id ORDER BY reported_at) AS valid_to,
+       DayofMonth, DayOfWeek, Carrier, OriginAirportID, DestAirportID, DepDelay
+FROM compared WHERE place = 1 OR NOT same
+"""

@@ -8,8 +8,10 @@ import os
 import pytest
 
 from compare import assert_same_rows, data_root, duck
+from tarmac.operators.departures import status_spans
 from tarmac.plans import departures, departures_sql, landed_checks, landed_checks_sql
 from tarmac.schema import FLIGHT_COLUMNS
+from tarmac.sources.tables import read_departure_reports
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
@@ -17,6 +19,7 @@ from tarmac.schema import FLIGHT_COLUMNS
     (landed_checks.resent_file_report, landed_checks_sql.RESENT_FILE_REPORT_SQL),
     (landed_checks.landing_drift_report, landed_checks_sql.LANDING_DRIFT_REPORT_SQL),
     (departures.departure_status_as_of, departures_sql.DEPARTURE_STATUS_AS_OF_SQL),
+    (lambda spark, tables_dir: status_spans(read_departure_reports(spark, tables_dir)), departures_sql.DEPARTURE_STATUS_INTERVALS_SQL),
 ])
 def test_report_matches_sql(spark, table_set, job, sql):
     tables_dir = os.path.join(data_root(), table_set)
