@@ -13,7 +13,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from importlib.resources import files
-from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MIN_COVERAGE = 0.8
+# pairs of words that a template has more often than this are not looked up
+MAX_PLACES = 4
 _WORD = re.compile(r"\w+(?:[.\-]\w+)*")
 
 # short notices in common use, by SPDX identifier
@@ -64,17 +65,33 @@ def license_texts() -> dict[str, str]:
     return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(folder.iterdir(), key=lambda f: f.name)}
 
 
+def _pairs(words: list[str]) -> Iterator[tuple[str, ...]]:
+    """Each word with the one after it; of a single word, the word alone."""
+    return zip(words, words[1:]) if len(words) > 1 else zip(words)
+
+
 class Template:
     """The words of a text to be found, and where each of them stands."""
 
-    def __init__(self, name: str, text: str):
+    def __init__(self, name: str, text: str, min_coverage: float = MIN_COVERAGE):
         self.name = name
         self.words = _WORD.findall(text.lower())
         self.places: dict[str, list[int]] = {}
         for i, word in enumerate(self.words):
             self.places.setdefault(word, []).append(i)
+        self.counts = {word: len(at) for word, at in self.places.items()}
         # words that tell most come first
         self.telling = sorted(self.places, key=lambda w: (-len(w) * len(self.places[w]), w))
+        pairs: dict[tuple[str, ...], list[int]] = {}
+        for i, pair in enumerate(_pairs(self.words)):
+            pairs.setdefault(pair, []).append(i)
+        # pairs that are frequent in the template don't tell which part of it they are
+        self.pairs = {pair: at for pair, at in pairs.items() if len(at) <= MAX_PLACES}
+        # A match has at most ``slack`` words inserted or missing before any of its words.  An inserted word
+        # breaks one pair and a missing one two; so many are left at least.
+        self.slack = max(2, len(self.words) // 4)
+        missing = int((1 - min_coverage) * len(self.words) + 1e-9)
+        self.least_pairs = max(1, sum(map(len, self.pairs.values())) - 2 * missing - self.slack)
 
     def is_likely(self, present: set[str], min_coverage: float) -> bool:
         """Whether enough of the words are present."""
@@ -126,12 +143,45 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
+def find_template(words: list[str], template: Template, starts: list[int], min_coverage: float) -> Iterator[tuple[int, int, int]]:
+    """Matched words, first and last word of each occurrence of a template in a text.
+
+    ``starts`` has, for each pair of words that both have, where the template would
+    begin.  Places where enough of them lie together are aligned, once or twice each."""
+    size, slack = len(template.words), template.slack
+    starts.sort()
+    k = 0
+    while k < len(starts):
+        start = starts[k]
+        together = bisect_right(starts, start + slack)
+        if together - k < template.least_pairs:
+            k += 1
+            continue
+        # the words alone may tell that no match begins up to here
+        around = Counter(words[max(0, start):max(0, start + size + 2 * slack)])
+        if sum(min(n, around[word]) for word, n in template.counts.items()) < min_coverage * size:
+            k = together
+            continue
+        # where most pairs agree; words inserted at several points may need more room
+        most = Counter(starts[k:together]).most_common(1)[0][0]
+        for low, high in ((most - slack, most + size + slack), (start, start + size + 2 * slack)):
+            low = max(0, low)
+            matches = align(template.words, words[low:max(0, high)])
+            if len(matches) >= min_coverage * size:
+                first, last = low + matches[0][1], low + matches[-1][1]
+                yield len(matches), first, last
+                k = bisect_left(starts, max(start, last - slack) + 1)
+                break
+        else:
+            k = bisect_right(starts, start + slack // 2)
+
+
 def find_notices(text: str, templates: list[Template], min_coverage: float) -> Iterator[tuple[str, float, int, int]]:
     """Name, coverage, start and end of each notice's occurrences in a text.
 
-    Only notices of whose words the text has enough are aligned.  Each place
-    where many words stand as far apart as in the notice is tried on its own.
-    Of notices that overlap, the one with the most matched words counts.
+    Only notices of whose words the text has enough are aligned, and only where
+    enough pairs of words stand as far apart as in the notice.  Of notices that
+    overlap, the one with the most matched words counts.
     """
     lowered = text.lower()
     present = set(_WORD.findall(lowered))
@@ -140,36 +190,14 @@ def find_notices(text: str, templates: list[Template], min_coverage: float) -> I
         return
     spans = [m.span() for m in _WORD.finditer(lowered)]
     words = [lowered[a:b] for a, b in spans]
+    pairs = list(_pairs(words)) if len(words) > 1 else []
     found = []
     for template in likely:
-        name, notice, places = template.name, template.words, template.places
-        starts = Counter(i - at for i, w in enumerate(words) if w in places for at in places[w])
-        slack, taken = max(2, len(notice) // 4), -len(notice)
-        # an aligned notice has at most ``slack`` words inserted or missing before most of its words
-        for start in sorted(s for s, n in starts.items() if n >= max(2, min_coverage * len(notice) / 3)):
-            if start < taken:
-                continue
-            low = max(0, start - slack)
-            matches = align(notice, words[low:start + len(notice) + slack])
-            if len(matches) >= min_coverage * len(notice):
-                first, last = low + matches[0][1], low + matches[-1][1]
-                found.append((len(matches), name, len(matches) / len(notice), first, last))
-                taken = last + 1
-        # words inserted at several points spread the matches over up to ``slack`` + 1 offsets
-        offsets = sorted(starts)
-        total = [0, *accumulate(starts[s] for s in offsets)]
-        places_taken = [f[3:] for f in found if f[1] == name]
-        step, tried = 1 + slack // 8, -len(notice) - 1
-        for k, start in enumerate(offsets):
-            if (start < tried or total[bisect_right(offsets, start + slack)] - total[k] < min_coverage * len(notice)
-                    or any(first - slack <= start <= last for first, last in places_taken)):
-                continue
-            tried, low = start + step, max(0, start)
-            matches = align(notice, words[low:max(0, start + step + slack + len(notice))])
-            if len(matches) >= min_coverage * len(notice):
-                first, last = low + matches[0][1], low + matches[-1][1]
-                found.append((len(matches), name, len(matches) / len(notice), first, last))
-                places_taken.append((first, last))
+        places = template.pairs
+        each = pairs if len(template.words) > 1 else zip(words)
+        starts = [i - at for i, pair in enumerate(each) if pair in places for at in places[pair]]
+        for matched, first, last in find_template(words, template, starts, min_coverage):
+            found.append((matched, template.name, matched / len(template.words), first, last))
     used: list[tuple[int, int]] = []
     for _, name, coverage, first, last in sorted(found, key=lambda f: (-f[0] * f[2], f[3], f[1])):
         if all(last < a or first > b for a, b in used):
@@ -187,10 +215,10 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, min_co
 
     Returns doc_id, license, coverage, and start and end of the notice in the
     text, one row per notice found.  Documents without one, null and empty
-    texts have no row; repeated rows are scanned each.
+    texts have no row, nor has an empty table; repeated rows are scanned each.
     """
     sources = [notices] if notices else [NOTICES, HEADERS, license_texts()]
-    templates = [Template(name, text) for source in sources for name, text in source.items()]
+    templates = [Template(name, text, min_coverage) for source in sources for name, text in source.items()]
 
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.Series:

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import random
+import time
+from itertools import combinations
 
 from made_documents import make_documents, prose
-from tarmac.llm.license_scan import HEADERS, NOTICES, align, license_texts, scan_licenses
+from tarmac.llm.license_scan import HEADERS, NOTICES, Template, _increasing, align, find_notices, license_texts, scan_licenses
 from tarmac.llm.repeated_passages import remove_repeats
 
 
@@ -68,6 +70,44 @@ def test_alignment_is_common_and_ascending():
     assert len(matches) == 5 and align([], b) == align(a, []) == []
 
 
+def test_longest_ascending_run_matches_brute_force():
+    draw = random.Random(3)
+    for size in range(9):
+        for _ in range(20):
+            pairs = list(enumerate(draw.sample(range(20), size)))
+            runs = [run for n in range(size + 1) for run in combinations(pairs, n) if all(a[1] < b[1] for a, b in zip(run, run[1:]))]
+            found = _increasing(pairs)
+            assert tuple(found) in runs and len(found) == max(map(len, runs))
+
+
+def test_edited_texts_are_found_at_their_coverage():
+    """Words of a licence text are dropped and added at random, up to what still counts as a match."""
+    draw = random.Random(8)
+    for name, text in [("MIT", license_texts()["MIT"]), ("Apache-2.0", HEADERS["Apache-2.0"]), ("GPL-3.0", HEADERS["GPL-3.0"])]:
+        template = Template(name, text)
+        for dropped, added in ((0.0, 0.0), (0.1, 0.0), (0.15, 0.1), (0.3, 0.0)):
+            words, kept = [], 0
+            for i in range(0, len(template.words), 20):
+                block = template.words[i:i + 20]
+                left = sorted(draw.sample(range(len(block)), round(len(block) * (1 - dropped))))
+                kept += len(left)
+                words += [w for k in left for w in [block[k], *["zz"] * (draw.random() < added)]]
+            found = list(find_notices(f"{prose(1, 100)} {' '.join(words)} {prose(2, 100)}", [template], 0.8))
+            assert len(found) == (dropped < 0.2)
+            assert all(abs(f[1] - kept / len(template.words)) < 0.05 for f in found)
+
+
+def test_long_licence_texts_take_little_time():
+    templates = [Template(name, text) for source in (NOTICES, HEADERS, license_texts()) for name, text in source.items()]
+    gpl = license_texts()["GPL-3.0"]
+    shuffled = gpl.split() * 4
+    random.Random(1).shuffle(shuffled)
+    for text, count in ((gpl * 5, 5), (" ".join(shuffled), 0)):
+        begun = time.process_time()
+        found = [f for f in find_notices(text, templates, 0.8) if f[0] == "GPL-3.0" and f[3] - f[2] > 30_000]
+        assert len(found) == count and time.process_time() - begun < 2
+
+
 def test_notices_are_found_where_they_stand(spark, odd_documents, no_documents):
     mit, bsd = NOTICES["MIT"], NOTICES["BSD-3-Clause"]
     texts = [f"{prose(1, 3000)}\n{mit}.\n{prose(2, 40)}", f"{mit}. {mit}.", bsd.replace("source and binary", "any"),
