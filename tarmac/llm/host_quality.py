@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.operators.joins import maybe_broadcast
+from tarmac.session import stored
 
 WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
@@ -73,8 +74,9 @@ def host_verdicts(measured: DataFrame, max_failure_rate: float = MAX_FAILURE_RAT
     a rule has the corpus-wide failure rate as its mean; its strength follows
     from how far the hosts differ beyond what chance explains.
     """
-    hosts = measured.groupBy("host").agg(F.count("*").alias("n"), *[
-        F.count_if(F.expr(rule)).alias(name) for name, rule in HOST_RULES.items()])
+    # stored, so that the texts are not measured again for every use
+    hosts = stored(measured.groupBy("host").agg(F.count("*").alias("n"), *[
+        F.count_if(F.expr(rule)).alias(name) for name, rule in HOST_RULES.items()]), "host-counts")
     # one row, whatever the number of hosts
     spread = hosts.agg(F.sum("n").alias("n"), F.count("*").alias("hosts"), *[
         x for name in HOST_RULES for x in (F.sum(name).alias(name), F.expr(f"sum({name} * {name} / n)").alias(f"{name}_sq"))
