@@ -10,12 +10,14 @@ the sum of the larger ones.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,21 +113,21 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     it, so that no task sorts more than a range.  Repeated ids follow one
     another in the order of a hash of ``columns``; null ids come first.
     """
-    ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    ranges = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     cuts = docs.select(key.cast("double").alias("key")).approxQuantile(
         "key", [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))
-    part = F.size(F.filter(F.lit(sorted(set(cuts or []))).cast("array<double>"), lambda c: c <= key))
-    placed = docs.select(F.struct("*").alias("doc"), F.xxhash64(*columns).alias("tie"), key.alias("key"), part.alias("part"))
-    # the first id of each range: as many rows as there are ranges
-    heads = placed.groupBy("part").agg(F.min("key").alias("key")).orderBy("part").collect()
-    turned = [*heads[-1:], *heads[:-1]]
-    before = F.lit(None).cast("int")
-    if heads:
-        before = F.element_at(F.create_map(*[F.lit(x) for head, last in zip(heads, turned) for x in (head["key"], last["part"])]), F.col("key"))
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(*columns).alias("tie"), key.alias("key"), key.cast("double").alias("at"))
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    placed = Bucketizer(splits=splits, inputCol="at", outputCol="part").transform(keyed).drop("at")
+    # the first id of each range, as many rows as there are ranges, and the range before it
+    heads = [tuple(row) for row in placed.groupBy("part").agg(F.min("key").alias("key")).orderBy("part").collect()]
+    before = [(first, last) for (_, first), (last, _) in zip(heads, [*heads[-1:], *heads[:-1]])]
+    placed = placed.join(F.broadcast(spark.createDataFrame(before, "key long, before double")), "key", "left")
     copies = placed.select("*", F.explode(F.array_compact(F.array(
         F.struct(F.lit(False).alias("copy"), F.col("part").alias("at")),
-        F.when(before.isNotNull(), F.struct(F.lit(True).alias("copy"), before.alias("at")))))).alias("place"))
+        F.when(F.col("before").isNotNull(), F.struct(F.lit(True).alias("copy"), F.col("before").alias("at")))))).alias("place"))
     following = Window.partitionBy("place.at").orderBy("place.copy", "key", "tie")
     # the row itself, not a struct of its columns, which would be shuffled beside it
     return copies.withColumn("next", F.lead("doc").over(following)).where("not place.copy").select(

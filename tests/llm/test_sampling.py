@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from itertools import combinations
 
@@ -8,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from made_documents import make_documents, prose
 from tarmac.llm.piece_sampling import SPACE, Lattices, Pieces, decode_column, default_model, encode_documents, encode_texts
+from tarmac.llm.queries import edited_document_likeness
 from tarmac.llm.weighted_sampling import Sampler, fingerprint_documents, likeness, with_next_document
 
 
@@ -71,3 +73,17 @@ def test_other_keys_give_other_segmentations():
     lattices, text = Lattices(Pieces(default_model())), prose(4, 200)
     one, two = (encode_texts(lattices, [text], [key])[0].tolist() for key in (1, 2))
     assert one != two
+
+
+def test_edited_texts_are_half_the_next_document(spark, scratch_dir):
+    texts = [prose(1, 40), None, "añb\U0001F600c", "", "x", prose(2, 7), prose(2, 7)]
+    make_documents(spark, texts, [5, 9, 12, 20, 21, 30, 44]).write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = edited_document_likeness(spark, scratch_dir).orderBy("doc_id").collect()
+    sampler, texts = Sampler(), [t or "" for t in texts]
+    for row, text, following in zip(rows, texts, [*texts[1:], texts[0]], strict=True):
+        half = len(text) // 2
+        edited = text[:len(text) - half] + following[:half]
+        prints = [sampler.signature(t).hex() for t in (text, edited, following)]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert [row.fingerprint, row.edited_fingerprint] == prints[:2]
+        assert (row.near_edited, row.near_next) == (likeness(*prints[:2]), likeness(prints[0], prints[2]))
