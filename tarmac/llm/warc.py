@@ -26,6 +26,8 @@ from tarmac.operators.joins import maybe_broadcast
 # shorter payloads are stored again rather than referred to
 MIN_REVISITED = 100
 SPLIT_BYTES = 16 << 20
+# records that the reader hands over at once
+BATCH_BYTES = 4 << 20
 _MAGIC = b"\x1f\x8b\x08"
 _STEP = 1 << 16
 
@@ -92,7 +94,8 @@ def _unpack(file, data: bytes, at: int, offset: int) -> tuple[bytes, int] | None
     """The record in the gzip member at ``data[at]``, and where the member ends.
 
     ``offset`` is where ``data`` starts in the file, which is read on if the
-    member is longer.  None if no WARC record begins there.
+    member is longer.  None if no WARC record begins there, or neither another member
+    nor the file's end follows: then it is part of a payload that was stored as it is.
     """
     unpacker, parts, size = zlib.decompressobj(31), [], 0
     while not unpacker.eof:
@@ -107,8 +110,10 @@ def _unpack(file, data: bytes, at: int, offset: int) -> tuple[bytes, int] | None
         size += len(parts[-1])
         if size >= 5 and not b"".join(parts[:2])[:5] == b"WARC/" and parts[0]:
             return None
-    record = b"".join(parts)
-    return (record, at - len(unpacker.unused_data)) if record.startswith(b"WARC/") else None
+    record, end = b"".join(parts), at - len(unpacker.unused_data)
+    follows = (unpacker.unused_data[:len(_MAGIC)] if len(unpacker.unused_data) >= len(_MAGIC)
+               else file.read_at(len(_MAGIC), offset + end))
+    return (record, end) if record.startswith(b"WARC/") and follows in (b"", _MAGIC) else None
 
 
 def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
@@ -124,19 +129,22 @@ def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
 def parse_record(record: bytes) -> tuple[str | None, ...]:
     """Type, id, id referred to, URI, digest, payload length and payload."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
+    # names in any case, and any or no space after the colon
+    lines = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    http, _, payload = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")
     length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
-    kind = fields.get("WARC-Type")
-    return (kind, fields.get("WARC-Record-ID"), fields.get("WARC-Refers-To"), fields.get("WARC-Target-URI"),
-            fields.get("WARC-Payload-Digest"), int(length[1]) if length else None, payload if kind == "response" else None)
+    kind = fields.get("warc-type")
+    return (kind, fields.get("warc-record-id"), fields.get("warc-refers-to"), fields.get("warc-target-uri"),
+            fields.get("warc-payload-digest"), int(length[1]) if length else None, payload if kind == "response" else None)
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read the records of gzipped WARC files, given as ``path`` and ``length``.
 
     Returns type, record_id, refers_to, uri, digest, length and payload; the
-    payload is null where a record only refers to another.
+    payload is null where a record only refers to another.  Archives without a
+    record, or none at all, give no rows; an archive listed twice is read twice.
     """
     columns = ["type", "record_id", "refers_to", "uri", "digest", "length", "payload"]
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
@@ -147,12 +155,13 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
             for path, length, start in batch.itertuples(index=False):
                 store, name = _file_system(path)
                 with store.open_input_file(name) as file:
-                    rows = []
+                    rows, size = [], 0
                     for record in records_in_range(file, start, min(length, start + split_bytes)):
                         rows.append(parse_record(record))
-                        if len(rows) == 1000:
+                        size += len(record)
+                        if size >= BATCH_BYTES:
                             yield pd.DataFrame(rows, columns=columns)
-                            rows = []
+                            rows, size = [], 0
                     yield pd.DataFrame(rows, columns=columns)
 
     dealt = splits.repartition(archives.sparkSession.sparkContext.defaultParallelism * 4, "path", "start")

@@ -5,11 +5,12 @@ import io
 import os
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tarmac.llm.queries import URL_RULES, archived_pages
 from tarmac.llm.reference_sql import ARCHIVED_PAGES_SQL
-from tarmac.llm.url_filter import judge_urls
+from tarmac.llm.url_filter import fit_trees, judge_urls, label_urls
 from tarmac.llm.warc import make_record, parse_record, records_in_range
 
 PAGES = "page_id long, url string, html string, verdict string, label double, path string"
@@ -60,6 +61,32 @@ def test_every_split_owns_its_records():
         assert [r[-1] for r in found] == payloads
 
 
+def test_records_inside_payloads_are_not_pages():
+    """The payload is an archive itself, stored without compression in the outer one."""
+    inner = gzip.compress(make_record(99, "u", b"inner", "d", None, "t"))
+    payloads = [b"a" * 300, b"x" * 200 + inner + b"y" * 200, b"b" * 300]
+    data = b"".join(gzip.compress(make_record(i, "u", p, "d", None, "t"), 0) for i, p in enumerate(payloads))
+    assert inner in data
+    for size in (40, 333, len(data)):
+        with pa.PythonFile(io.BytesIO(data), mode="r") as file:
+            found = [parse_record(r) for at in range(0, len(data), size)
+                     for r in records_in_range(file, at, min(len(data), at + size))]
+        assert [r[-1] for r in found] == payloads
+
+
+def test_headers_in_other_spellings():
+    record = b"WARC/1.0\r\nwarc-type:response\r\nWARC-RECORD-ID:  <urn:a>\r\nContent-length:17\r\n\r\nHTTP/1.1 200\r\n\r\nx\r\n\r\n"
+    assert parse_record(record)[:2] == ("response", "<urn:a>") and parse_record(record)[-1] == b"x"
+
+
+def test_trees_judge_hosts_that_they_never_saw(spark):
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "pages.parquet"))
+    known = label_urls(pages, URL_RULES).withColumn("kept_out", F.expr("pmod(xxhash64(host, 9), 4) = 0"))
+    model = fit_trees(known.where("not kept_out"))
+    judged = model.transform(known.where("kept_out and rule is not null"))
+    assert judged.agg(F.avg(F.expr("double((prediction = 1) = (rule_verdict = 'block'))"))).first()[0] > 0.9
+
+
 def test_round_trip_of_odd_pages(spark, scratch_dir):
     import duckdb
 
