@@ -19,6 +19,7 @@ from tarmac.schema import (
     MODEL_FEATURES,
 )
 from tarmac.session import new_work_dir
+from tarmac.sources.csv_files import read_landed_lines
 from tarmac.sources.tables import read_airports, read_flight_lines, read_flights
 
 
@@ -173,9 +174,11 @@ def normalize_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flights_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of the landed lines that parse, written to ``<out_dir>/flights``.
 
-    Bad lines go to ``<out_dir>/quarantine`` with all their fields as text."""
+    The lines come from their table or, where ``tables_dir`` ends with .csv, from the
+    landed CSV files that it names (a file, folder or pattern).  Bad lines go to ``<out_dir>/quarantine`` with all their fields as text."""
     out_dir = out_dir or new_work_dir(spark, "ingested-lines")
-    lines = read_flight_lines(spark, tables_dir)
+    landed_files = tables_dir.rstrip("/").endswith(".csv")
+    lines = read_landed_lines(spark, tables_dir) if landed_files else read_flight_lines(spark, tables_dir)
     good = landing.good_lines(landing.parse_lines(lines))
     good.write.parquet(f"{out_dir}/flights")
     lines.where(landing.first_bad_field().isNotNull()).write.parquet(f"{out_dir}/quarantine")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.parsing import strict_int
 from tarmac.operators.quality import data_quality_report
 from tarmac.plans import knn_models, polynomial_models, reports
-from tarmac.schema import FLIGHT_SCHEMA
+from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from tarmac.sources.csv_files import read_flight_csv, write_csv
 from tarmac.streaming import landing
 
@@ -56,3 +56,21 @@ def test_ingest_writes_good_and_bad_lines(spark, small_dir, scratch_dir):
     bad = spark.read.parquet(f"{scratch_dir}/out/quarantine")
     assert good + bad.count() == spark.read.parquet(f"{small_dir}/flight_lines.parquet").count()
     assert bad.count() == reports.line_quarantine(spark, small_dir, f"{scratch_dir}/bad").count() > 0
+
+
+def test_ingest_of_csv_files_keeps_line_numbers(spark, scratch_dir):
+    """Files made up for the test; one record takes three lines."""
+    header = ",".join(FLIGHT_COLUMNS)
+    files = {"a.csv": [header, "1,2, DL ,10,20,5,6", '1,2,AA,10,20,5,"7\n8\n9"', "1,2,AA,10,20,,", "x,2,AA,10,20,1,1", "3,2,UA,10,20,1,1"],
+             "b.csv": [header, *[f"{i % 28 + 1},1,B6,1,2,{i},{i}" for i in range(500)]], "c.csv": [header]}
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/{name}", "w") as file:
+            file.write("\n".join(lines) + "\n")
+    rows = reports.flights_csv_ingest(spark, f"{scratch_dir}/*.csv", out_dir=f"{scratch_dir}/out").collect()
+    got = {(r.source_file[-5:], r.line_no): tuple(r)[2:] for r in rows}
+    assert len(rows) == len(got) == 503
+    assert {k: v for k, v in got.items() if k[0] == "a.csv"} == {
+        ("a.csv", 2): (1, 2, "DL", 10, 20, 5, 6), ("a.csv", 6): (1, 2, "AA", 10, 20, None, None), ("a.csv", 8): (3, 2, "UA", 10, 20, 1, 1)}
+    assert all(got["b.csv", i + 2][-1] == i for i in range(500))
+    bad = spark.read.parquet(f"{scratch_dir}/out/quarantine").collect()
+    assert sorted((r.line_no, r.ArrDelay) for r in bad) == [(3, "7\n8\n9"), (7, "1")]
