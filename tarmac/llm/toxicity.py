@@ -113,9 +113,11 @@ def mine_lexicon(labelled: DataFrame) -> Lexicon:
                     found = {}
         yield pd.DataFrame([(t, *row) for t, row in found.items()], columns=range(4))
 
-    counted = labelled.select("text", "toxic").mapInPandas(
+    # terms of fewer documents can't be chosen; the empty one stands for all words
+    counted = stored(labelled.select("text", "toxic").mapInPandas(
         count_terms, "term string, documents long, toxic long, clean long").groupBy("term").agg(
-        *[F.sum(c).alias(c) for c in ("documents", "toxic", "clean")])
+        *[F.sum(c).alias(c) for c in ("documents", "toxic", "clean")]).where(
+        (F.col("documents") >= MIN_DOCUMENTS) | (F.col("term") == "")), "term-counts")
     totals = counted.where("term = ''").first()
     if totals is None or not totals.toxic or not totals.clean:
         return Lexicon((), np.zeros(0))
@@ -123,7 +125,7 @@ def mine_lexicon(labelled: DataFrame) -> Lexicon:
     together = (F.col("toxic") + F.col("clean")) / float(totals.toxic + totals.clean)
     evidence = F.col("toxic") * F.log(in_toxic / together) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log(F.greatest(in_clean, F.lit(1e-300)) / together)).otherwise(0.0)
-    best = (counted.where((F.col("term") != "") & (F.col("documents") >= MIN_DOCUMENTS) & (in_toxic > in_clean))
+    best = (counted.where((F.col("term") != "") & (in_toxic > in_clean))
             .withColumn("evidence", evidence).where(F.col("evidence") > MIN_EVIDENCE)
             .orderBy(F.desc("evidence"), F.desc(F.length("term")), "term").limit(20 * MAX_TERMS).collect())
     chosen: dict[str, int] = {}
