@@ -63,3 +63,16 @@ WITH {_RANKED}
 SELECT CAST(b.best_k AS INTEGER) AS best_k, f.fold, sqrt(f.mse) AS fold_rmse, g.mean_cv_rmse, t.test_rmse
 FROM best b JOIN fold_long f ON f.k = b.best_k JOIN grid g ON g.k = b.best_k JOIN test t ON t.k = b.best_k
 """
+
+# Squared differences in units of each feature's variance over the training rows;
+# a feature that never varies adds nothing.
+_SCALED_DIST = " + ".join(
+    f"coalesce((CAST(q.{f} AS BIGINT) - c.{f}) ^ 2 / (SELECT nullif(var_pop({f}), 0) FROM dl WHERE NOT is_test), 0)"
+    for f in ("OriginAirportID", "DestAirportID", "DepDelay")
+)
+
+KNN_FEATURE_SCALING_EFFECT_SQL = f"""
+SELECT 'unscaled' AS scaling, * FROM ({KNN_GRID_SEARCH_SQL})
+UNION ALL
+SELECT 'standardised', * FROM ({KNN_GRID_SEARCH_SQL.replace(_DIST, _SCALED_DIST)})
+"""

@@ -53,7 +53,7 @@ def test_linear_fit_matches_numpy(spark, small_dir):
         assert got[name] == pytest.approx(value, rel=1e-6, abs=1e-9)
 
 
-@pytest.mark.parametrize("name", ["knn_predict", "knn_report"])
+@pytest.mark.parametrize("name", ["knn_predict", "knn_report", "knn_feature_scaling_effect"])
 def test_knn_jobs_match_brute_force_sql(spark, small_dir, name):
     df = getattr(knn_models, name)(spark, small_dir)
     assert_same_rows(df, duck(small_dir), getattr(knn_sql, f"{name.upper()}_SQL"))
@@ -124,6 +124,21 @@ def test_fanout_rerun_replaces_only_listed_carriers(spark, small_dir, scratch_di
     jobs.fanout_carriers(flights.where("Carrier <> 'AA'"), ["DL", "AA"], out)
     counts = {r["Carrier"]: r["count"] for r in jobs.read_fanout(spark, out).groupBy("Carrier").count().collect()}
     assert counts == {"UA": want["UA"], "DL": flights.where("Carrier = 'DL'").count()}
+    assert jobs.read_fanout(spark, out, ["AA"]).count() == jobs.read_fanout(spark, out, ["B6"]).count() == 0
+
+
+def test_failed_fanout_leaves_the_folders_of_the_run_before(spark, small_dir, scratch_dir):
+    flights = read_flights(spark, small_dir)
+    jobs.fanout_carriers(flights, ["DL", "AA"], scratch_dir)
+    before = sorted(jobs.read_fanout(spark, scratch_dir).collect(), key=str)
+    # DL's rows are written before AA's fail
+    broken = flights.repartition("Carrier").withColumn(
+        "DepDelay", F.when(F.col("Carrier") == "AA", F.raise_error(F.lit("disk lost")).cast("int")).otherwise(0))
+    with pytest.raises(Exception, match="disk lost"):
+        jobs.fanout_carriers(broken, ["DL", "AA"], scratch_dir)
+    assert sorted(jobs.read_fanout(spark, scratch_dir).collect(), key=str) == before
+    jobs.fanout_carriers(flights, ["DL", "AA"], scratch_dir)
+    assert sorted(jobs.read_fanout(spark, scratch_dir).collect(), key=str) == before
 
 
 def test_status_upsert_in_batches_equals_whole(spark, small_dir, scratch_dir):

@@ -153,6 +153,23 @@ def test_knn_at_both_ends_of_the_integers(spark):
             assert got[q[1]][f"pred_{k}"] == (want if want is None else pytest.approx(want)), (q, k)
 
 
+def test_knn_on_standardised_features(spark):
+    # the second feature never varies among training rows, though a query differs in it
+    rng = np.random.default_rng(3)
+    rows = [("X", f"k{i:03d}", int(rng.integers(10_000, 16_000)), 7 if i % 4 else 900, int(rng.normal(0, 20)), i, i % 4 == 0,
+             None if i % 4 == 0 else i % 3) for i in range(200)]
+    train = np.array([r[2:5] for r in rows if not r[6]], float)
+    variances = train.var(0).tolist()
+    preds = neighbors.knn_predictions(_knn_frame(spark, rows), ["Carrier"], [1, 5], variances=variances, crowded=20)
+    got = {r.row_key: r for r in preds.collect()}
+    assert len(got) == len(rows)
+    for q in rows:
+        near = sorted((sum((a - b) ** 2 / v for a, b, v in zip(q[2:5], c[2:5], variances) if v), c[1], c[5])
+                      for c in rows if not c[6] and (q[6] or c[7] != q[7]))
+        for k in (1, 5):
+            assert got[q[1]][f"pred_{k}"] == pytest.approx(np.mean([c[2] for c in near[:k]])), (q, k)
+
+
 @pytest.mark.parametrize("crowded", [2000, 3])
 def test_grid_knn_equals_brute_force(spark, crowded):
     rng = np.random.default_rng(7)
