@@ -156,7 +156,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     a struct of all its columns, ``text`` without the repeats, and ``removed``,
     their spans in the original text.  Rows that share a doc_id count as one
     document; those with a null doc_id lose only what repeats within them.
-    Null texts stay null.
+    Null texts stay null; long ones are read whole.  An empty table gives an empty result.
     """
     marked = stored(docs.select("doc_id", passage_digests("text").alias("digests")), "units")
     found = marked.select("doc_id", F.explode("digests").alias("digest"))

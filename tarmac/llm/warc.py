@@ -64,7 +64,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     payloads of at least ``MIN_REVISITED`` bytes, that with the smallest page_id
     is stored and the others refer to it.  Returns path and length of the
     archives.  Each attempt of a task writes a file of its own; only files that
-    are returned count, so a repeated task leaves no record twice.
+    are returned count, so a repeated task leaves no record twice.  Repeated rows
+    have a record each; an empty table gives no archives.
     """
     html = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     digested = pages.select("page_id", "url", html.alias("payload")).withColumn("digest", F.sha2("payload", 256))

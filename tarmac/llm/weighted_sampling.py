@@ -99,7 +99,8 @@ def likeness_column(a: pd.Series, b: pd.Series) -> pd.Series:
 def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """Add ``fingerprint`` (hex) to the doc_id and text of each document.
 
-    Null texts count as empty; equal texts have equal fingerprints.
+    Null texts count as empty; equal texts have equal fingerprints.  Repeated rows
+    stay; an empty table gives an empty result.
     """
     return docs.select("doc_id", "text", fingerprint_column(F.col("text"), samples).alias("fingerprint"))
 

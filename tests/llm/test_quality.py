@@ -45,6 +45,24 @@ def test_small_hosts_are_drawn_to_the_corpus(spark):
     assert 0.05 < rates["h1"] < 0.15 and rates["h1"] < rates["tiny"] < 0.5
 
 
+def test_failure_rates_follow_the_prior_of_all_hosts(spark):
+    draw = np.random.default_rng(4)
+    sizes, rates = draw.integers(1, 200, 40), draw.beta(2, 6, 40)
+    short = {f"h{i}": draw.random(n) < rate for i, (n, rate) in enumerate(zip(sizes, rates))}
+    measured = spark.createDataFrame(
+        [(host, 5 if fails else 50, 0, 0, 1, 0, 0) for host, found in short.items() for fails in found.tolist()],
+        "host string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long")
+    everyone = np.concatenate(list(short.values()))
+    mean = everyone.mean()
+    # how far hosts lie from the mean, less what equal hosts would by chance
+    spread = np.mean([(found.mean() - mean) ** 2 for found in short.values() for _ in found]) - mean * (1 - mean) * len(
+        short) / len(everyone)
+    strength = mean * (1 - mean) / spread - 1
+    for row in host_verdicts(measured).collect():
+        want = (short[row.host].sum() + mean * strength) / (len(short[row.host]) + strength)
+        assert abs(row.short - want) < 1e-9 and row.rejected == (want > 0.5)
+
+
 def test_odd_documents_are_judged(spark, odd_documents, no_documents):
     rows = judge_documents(odd_documents).collect()
     assert len(rows) == odd_documents.count()
@@ -70,3 +88,17 @@ def test_held_out_labels_are_predicted(spark):
     labels = spark.read.parquet(f"{tables}/labels.parquet").where("quality is not null")
     checked = quality_scores(spark, tables).where("held_out").join(labels, "doc_id")
     assert checked.agg(F.avg(F.expr("double(predicted = quality)"))).first()[0] > 0.95
+
+
+def test_weights_minimise_the_loss_over_all_pairs():
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(300, 3)) * [1, 5, 0.2] + [0, 10, 3]
+    z = (x - x.mean(0)) / x.std(0)
+    good = z @ np.array([1.0, -0.5, 0.3]) + draw.normal(size=300) > 0
+    pairs = (z[good][:, None] - z[~good][None]).reshape(-1, 3)
+    loss = lambda w: np.logaddexp(0, -pairs @ w).mean() + 0.5e-3 * w @ w
+    best = np.zeros(3)
+    for _ in range(2000):
+        best += 0.5 * (pairs.T @ (1 / (1 + np.exp(pairs @ best))) / len(pairs) - 1e-3 * best)
+    fitted = fit_ranking(x, good).weights
+    assert loss(best) <= loss(fitted) < loss(best) * 1.01 < loss(np.zeros(3)) * 0.9

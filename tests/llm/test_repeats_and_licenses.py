@@ -52,6 +52,27 @@ def test_only_the_earliest_copy_of_a_line_stays(spark):
         texts[0], f"{prose(3, 30)}\n{prose(4, 30)}\n", texts[2], "", f"{prose(7, 9)}\n\n\n{prose(8, 9)}"]
 
 
+def test_short_lines_go_as_a_plain_search_finds_them(spark):
+    # too few words for passages, so that only lines can repeat
+    draw = random.Random(11)
+    styles = [str, str.upper, lambda x: f"  {x}.", lambda x: x.replace(" ", " \t ") + " !", str.title]
+    texts = []
+    for _ in range(200):
+        lines = [" ".join(draw.choices(["ka", "lo", "mi"], k=draw.randint(0, 4))) for _ in range(draw.randint(1, 5))]
+        texts.append("\n".join(draw.choice(styles)(x) if x else x for x in lines))
+    seen, want = set(), []
+    for text in texts:
+        kept = ""
+        for line in text.splitlines(keepends=True):
+            words = " ".join(line.lower().split()).strip(" .!")
+            if not words or words not in seen:
+                kept += line
+            seen.add(words)
+        want.append(kept)
+    rows = {r.doc.doc_id: r.text for r in remove_repeats(make_documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == want
+
+
 def test_repeats_of_odd_documents(odd_documents, no_documents):
     rows = remove_repeats(odd_documents).collect()
     assert len(rows) == odd_documents.count()
