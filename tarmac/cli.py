@@ -10,10 +10,12 @@
     python -m tarmac.cli sweep     --tables flights.csv --out DIR --carrier DL
 
 ``--tables`` is a folder of Parquet tables or, if it ends with .csv, header CSV
-files (a file, folder or pattern).
+files (a file, folder or pattern).  One task reads each of these files, as quoted
+fields may hold line breaks.  Where none does, ``--one-line-rows`` before the command
+lets Spark split large files among tasks.
 
-``fanout`` and ``ingest`` are the daily jobs: the fan-out rewrites exactly the
-listed carriers' folders; the ingest processes the files landed since its last
+``fanout`` and ``ingest`` are the daily jobs: the fan-out replaces exactly the
+listed carriers' rows and prints the folder with theirs; the ingest processes the files landed since its last
 run (its checkpoint remembers them) and stops.  Submit with ``spark-submit``
 (or run with a local master for small data).
 """
@@ -64,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--carrier", default=DEFAULT_CARRIER)
 
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--one-line-rows", action="store_true", help="CSV fields hold no line breaks, so large files can be split")
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"tarmac-{args.command}")
 
@@ -71,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
         from tarmac.plans.jobs import extract_carrier
         from tarmac.sources.csv_files import read_flight_files
 
-        print(extract_carrier(read_flight_files(spark, args.tables), args.carrier, args.out))
+        print(extract_carrier(read_flight_files(spark, args.tables, multiline=not args.one_line_rows), args.carrier, args.out))
     elif args.command == "clean":
         from tarmac.plans.jobs import clean_extract
 
@@ -80,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
         from tarmac.plans.jobs import fanout_carriers
         from tarmac.sources.csv_files import read_flight_files
 
-        print(fanout_carriers(read_flight_files(spark, args.tables), args.carriers.split(","), args.out))
+        print(fanout_carriers(read_flight_files(spark, args.tables, multiline=not args.one_line_rows), args.carriers.split(","), args.out))
     elif args.command == "ingest":
         from tarmac.streaming.landing import ingest
 
@@ -91,14 +94,14 @@ def main(argv: list[str] | None = None) -> int:
         from tarmac.plans.polynomial_models import keyed_flights
         from tarmac.sources.csv_files import read_flight_files
 
-        keyed = keyed_flights(read_flight_files(spark, args.tables), args.carrier)
+        keyed = keyed_flights(read_flight_files(spark, args.tables, multiline=not args.one_line_rows), args.carrier)
         correlations(keyed).select("feature", "r").show(truncate=False)
         compare_models(keyed).show(truncate=False)
     elif args.command in REPORT_COMMANDS:
         from tarmac.plans.carrier_reports import save_reports
         from tarmac.sources.csv_files import read_flight_files
 
-        flights = read_flight_files(spark, args.tables)
+        flights = read_flight_files(spark, args.tables, multiline=not args.one_line_rows)
         save_reports(flights, args.out, args.carrier, [REPORT_COMMANDS[args.command]]).show(truncate=False)
     spark.stop()
     return 0

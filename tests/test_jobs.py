@@ -88,6 +88,19 @@ def test_csv_sink_round_trip_and_save_modes(spark, small_dir, scratch_dir):
     assert read_flight_csv(spark, path).count() == 10
 
 
+def test_large_files_of_one_line_rows_are_split(spark, small_dir, scratch_dir):
+    flights = read_flights(spark, small_dir)
+    write_csv(flights.coalesce(1), f"{scratch_dir}/flights.csv")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole, split = (csv_files.read_flight_files(spark, f"{scratch_dir}/flights.csv", m) for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(whole.collect(), key=str) == sorted(split.collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
 def test_extract_and_clean_jobs_match_sql(spark, small_dir, scratch_dir):
     con = duck(small_dir)
     out = os.path.join(scratch_dir, "out")
@@ -129,7 +142,8 @@ def test_fanout_rerun_replaces_only_listed_carriers(spark, small_dir, scratch_di
 
 def test_failed_fanout_leaves_the_folders_of_the_run_before(spark, small_dir, scratch_dir):
     flights = read_flights(spark, small_dir)
-    jobs.fanout_carriers(flights, ["DL", "AA"], scratch_dir)
+    folder = jobs.fanout_carriers(flights, ["DL", "AA"], scratch_dir)
+    assert {name for name in os.listdir(folder) if "=" in name} == {"Carrier=AA", "Carrier=DL"}
     before = sorted(jobs.read_fanout(spark, scratch_dir).collect(), key=str)
     # DL's rows are written before AA's fail
     broken = flights.repartition("Carrier").withColumn(
