@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept.  ``run`` writes every stage's
 result to the shared folder, so that a later stage never repeats an earlier one.
+
+Every stage gives an empty result for an empty table, and all but the last keep
+the columns of their input, whatever their names.
 """
 
 from __future__ import annotations
@@ -16,30 +19,42 @@ from tarmac.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the quality rules and come from a sound source."""
+    """Keep documents that pass the quality rules and come from a sound source.
+
+    Null and empty texts go.  Rows without a source share one; repeated rows are judged alike."""
     return host_quality.judge_documents(docs, host="source").where("kept").select("doc.*")
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose learned quality score reaches the threshold."""
+    """Keep documents whose learned quality score reaches the threshold.
+
+    Null texts are scored as empty ones.  If labels of one kind only are left to learn
+    from, all documents stay."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return quality_ranking.score_documents(docs, labels).where("predicted = 1").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, that with the smallest doc_id.
+
+    Rows that share a doc_id are one document; rows without a doc_id all stay.  Null and
+    empty texts are copies of each other."""
     return simhash_dedup.drop_near_duplicates(docs, shingle_words=3)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has."""
+    """Cut out passages that an earlier document has.
+
+    Documents of which nothing is left stay, with an empty text; null texts stay null."""
     cut = repeated_passages.remove_repeats(docs).select("doc.*", F.struct("text", "removed").alias("cut"))
     new = {"text": F.col("cut.text"), "n_chars": F.char_length("cut.text").cast("long")}
     return cut.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences.
+
+    Null and empty texts have the closing id alone; long texts are cut into several pieces."""
     return packing.pack_documents(docs, capacity=2048, end_id=1)
 
 
