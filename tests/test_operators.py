@@ -200,6 +200,36 @@ def test_grid_knn_equals_brute_force(spark, crowded):
                 assert (have is None and want is None) or have == pytest.approx(want), (g, q, k)
 
 
+def test_pairs_stay_in_their_task(spark, monkeypatch):
+    # what is ranked across tasks are the nearest rows of each block, not all pairs of a query and a row
+    rng = np.random.default_rng(5)
+    rows = [("X", f"k{i:04d}", int(rng.integers(0, 40)), int(rng.integers(0, 40)), int(rng.integers(0, 40)), i, i % 5 == 0,
+             None if i % 5 == 0 else i % 3) for i in range(1500)]
+    frame, ranked = type(spark.range(1)), []
+    add_column = frame.withColumn
+
+    def counted(self, name, column):
+        if name == "place":
+            ranked.append(self.count())
+        return add_column(self, name, column)
+
+    monkeypatch.setattr(frame, "withColumn", counted)
+    got = {r.row_key: r.pred_5 for r in neighbors.knn_predictions(_knn_frame(spark, rows), ["Carrier"], [5], crowded=300).collect()}
+    assert ranked and sum(ranked) < 20 * len(rows), ranked
+    for q in rows[::50]:
+        near = sorted((sum((a - b) ** 2 for a, b in zip(q[2:5], c[2:5])), c[1], c[5])
+                      for c in rows if not c[6] and (q[6] or c[7] != q[7]))
+        assert got[q[1]] == pytest.approx(np.mean([c[2] for c in near[:5]]))
+
+
+def test_blocks_hold_equal_shares():
+    rng = np.random.default_rng(6)
+    points = np.column_stack([rng.choice([3, 4, 900], 4000), rng.integers(0, 50, 4000), rng.normal(0, 30, 4000).astype(int)])
+    boxes = neighbors.split_boxes(points, 100, np.ones(3))
+    held = np.array([((points > low) & (points <= high)).all(1) for low, high in boxes])
+    assert (held.sum(0) == 1).all() and 10 < held.sum(1).min() and held.sum(1).max() <= 100
+
+
 def test_polynomial_features_of_one_row(spark):
     df = spark.createDataFrame([("k", 2, 3, 5)], "row_key string, a int, b int, c int")
     vals = sorted(r["value"] for r in polynomial.monomial_rows(df, ["a", "b", "c"], 2).collect())
