@@ -10,6 +10,7 @@ labels becomes the decision threshold.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# labelled documents that the weights are fitted on, at most
-MAX_LABELLED = 20_000
+from tarmac.session import cut_lineage
+
+# labelled documents that are paired with each other in one task, about,
+# and how many of the rarer class are among them where there are as many
+PART_ROWS = 50_000
+RARER_ROWS = 1_000
 PAIRS_EACH = 8
 THRESHOLD = 0.3
 
@@ -67,46 +72,97 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(strength - self.cut + math.log(THRESHOLD / (1 - THRESHOLD)), -50, 50)))
 
 
-def fit_ranking(x: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> Ranking | None:
-    """Fit the weights on pairs of a good and a poor document by Newton steps.
+def pair_sums(x: np.ndarray, good: np.ndarray, weights: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.ndarray, int]:
+    """Gradient and curvature of the loss over pairs of a good and a poor document, and the number of pairs.
 
     Each document of the larger class meets ``PAIRS_EACH`` of the other.
-    Returns None when one of the classes has no document.
     """
     better, worse = x[good], x[~good]
+    gradient, curvature = np.zeros(len(weights)), np.zeros((len(weights),) * 2)
     if not len(better) or not len(worse):
-        return None
-    mean, scale = x.mean(0), x.std(0) + 1e-9
-    x, better, worse = ((a - mean) / scale for a in (x, better, worse))
-    i = np.arange(PAIRS_EACH * max(len(better), len(worse)))
-    draw = np.random.default_rng(7)
-    differences = better[draw.permutation(i) % len(better)] - worse[draw.permutation(i) % len(worse)]
-    weights = np.zeros(x.shape[1])
-    for _ in range(25):
+        return gradient, curvature, 0
+    i = np.arange(max(len(better), len(worse)))
+    draw = np.random.default_rng(seed)
+    for _ in range(PAIRS_EACH):
+        differences = better[draw.permutation(i) % len(better)] - worse[draw.permutation(i) % len(worse)]
         p = 1 / (1 + np.exp(np.clip(differences @ weights, -50, 50)))
-        gradient = differences.T @ p / len(i) - penalty * weights
-        curvature = (differences.T * (p * (1 - p))) @ differences / len(i) + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
+        gradient += differences.T @ p
+        curvature += (differences.T * (p * (1 - p))) @ differences
+    return gradient, curvature, PAIRS_EACH * len(i)
+
+
+def minimise_loss(sums: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, int]], size: int, penalty: float = 1e-3) -> np.ndarray:
+    """The weights of least loss, found by Newton steps; ``sums`` gives what :func:`pair_sums` does."""
+    weights = np.zeros(size)
+    for _ in range(25):
+        gradient, curvature, pairs = sums(weights)
+        step = np.linalg.solve(curvature / pairs + penalty * np.eye(size), gradient / pairs - penalty * weights)
         weights += step
         if np.abs(step).max() < 1e-6:
             break
+    return weights
+
+
+def fit_ranking(x: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> Ranking | None:
+    """Fit a ranking on features at hand.
+
+    Returns None when one of the classes has no document.
+    """
+    if good.all() or not good.any():
+        return None
+    mean, scale = x.mean(0), x.std(0) + 1e-9
+    x = (x - mean) / scale
+    weights = minimise_loss(lambda w: pair_sums(x, good, w), x.shape[1], penalty)
     return Ranking(mean, scale, weights, float(np.quantile(x @ weights, (~good).mean())))
 
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Ranking | None:
-    """Fit a ranking on at most ``max_labelled`` of the labelled documents.
+def learn_ranking(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> Ranking | None:
+    """Fit a ranking on all labelled documents.
 
     ``labels`` has doc_id and quality (1 good, 0 poor; others are ignored).  The
-    documents are chosen by a hash of their id, alike on every run.
+    documents are dealt to parts by a hash of their id, alike on every run, and paired
+    within these.  Where one class is rare, each of its documents goes to several parts.
+    Returns None when one of the classes has no document.
     """
-    chosen = (labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled))
-    # of texts that share an id only one is taken, so that the bound holds
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
-              .select("doc_id", "quality", features("text").alias("x")).toPandas().sort_values(["doc_id", "quality"]))
-    if sample.empty:
+    chosen = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
+    # only features are shuffled, never texts; repeated rows count once
+    labelled = cut_lineage(docs.select("doc_id", features("text").alias("x")).join(chosen, "doc_id").distinct())
+    size = len(text_features(""))
+    totals = labelled.agg(F.count("*"), F.sum("quality"), *[f(F.col("x")[i]) for f in (F.avg, F.stddev_pop) for i in range(size)]).first()
+    n, n_good = totals[0], totals[1] or 0
+    if n_good in (0, n):
         return None
-    return fit_ranking(np.stack(sample["x"]), sample["quality"].to_numpy() == 1)
+    mean, scale = np.array(totals[2:2 + size]), np.array(totals[2 + size:]) + 1e-9
+
+    parts = -(-n // part_rows)
+    rarer = min(n_good, n - n_good)
+    copies = min(parts, -(-parts * RARER_ROWS // rarer))
+    is_rarer = F.col("quality") == int(n_good == rarer)
+    place = F.xxhash64("doc_id")
+    dealt = cut_lineage(labelled.select("quality", "x", place.alias("place"), F.explode(F.sequence(
+        F.lit(0), F.when(is_rarer, F.lit(copies - 1)).otherwise(0))).alias("copy")).select(
+        "quality", "x", "place", F.pmod(F.col("place") + F.col("copy"), F.lit(parts)).alias("part")).repartition(parts, "part"))
+
+    def sums(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        def part_sums(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            x = np.stack(rows["x"])
+            good = rows["quality"].to_numpy() == 1
+            # the pairs must not depend on the order of arrival
+            order = np.lexsort((*x.T, good, rows["place"]))
+            gradient, curvature, pairs = pair_sums((x[order] - mean) / scale, good[order], weights, int(key[0]))
+            return pd.DataFrame({"part": [key[0]], "gradient": [gradient], "curvature": [curvature.ravel()], "pairs": [pairs]})
+
+        found = dealt.groupBy("part").applyInPandas(
+            part_sums, "part long, gradient array<double>, curvature array<double>, pairs long").toPandas().sort_values("part")
+        return np.stack(found["gradient"]).sum(0), np.stack(found["curvature"]).sum(0).reshape(size, size), int(found["pairs"].sum())
+
+    weights = minimise_loss(sums, size)
+    strength = sum(((F.col("x")[i] - float(mean[i])) / float(scale[i]) * float(weights[i]) for i in range(size)), F.lit(0.0))
+    strengths = labelled.select(strength.alias("strength"))
+    poor = (n - n_good) / n
+    below = strengths.agg(F.percentile_approx("strength", poor, 100_000)).first()[0]
+    above = strengths.where(F.col("strength") > below).agg(F.min("strength")).first()[0]
+    return Ranking(mean, scale, weights, below if above is None else below + (1 - poor) * (above - below))
 
 
 def score_column(text: Column, ranking: Ranking | None) -> Column:
@@ -121,7 +177,7 @@ def score_column(text: Column, ranking: Ranking | None) -> Column:
     return score(text)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from ``labels`` and score every document.
 
     Returns one row per row of ``docs``: ``doc``, a struct of all its columns,
@@ -129,6 +185,6 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_
     scored as empty ones; repeated rows get equal scores.  An empty table gives an
     empty result.
     """
-    ranking = learn_ranking(docs, labels, max_labelled)
+    ranking = learn_ranking(docs, labels)
     return docs.select(F.struct("*").alias("doc"), score_column(F.col("text"), ranking).alias("score")).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))

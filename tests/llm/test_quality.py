@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from made_documents import make_documents, prose
 from tarmac.llm.host_quality import host_verdicts, judge_documents, measure_text
-from tarmac.llm.quality_ranking import THRESHOLD, fit_ranking, score_documents
+from tarmac.llm.quality_ranking import THRESHOLD, fit_ranking, learn_ranking, score_documents
 from tarmac.llm.queries import quality_scores
 
 
@@ -102,3 +102,15 @@ def test_weights_minimise_the_loss_over_all_pairs():
         best += 0.5 * (pairs.T @ (1 / (1 + np.exp(pairs @ best))) / len(pairs) - 1e-3 * best)
     fitted = fit_ranking(x, good).weights
     assert loss(best) <= loss(fitted) < loss(best) * 1.01 < loss(np.zeros(3)) * 0.9
+
+
+def test_all_labelled_documents_are_learned_from(spark):
+    # 21,000 short made-up texts; the poor ones, a few in a hundred, hold symbols
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.expr(
+        "concat_ws(' ', 'report', id, repeat('word ', int(id % 7)), if(id % 40 = 0, '### $$$ %%%', 'end.'))").alias("text"))
+    labels = docs.select("doc_id", F.expr("int(doc_id % 40 != 0)").alias("quality"))
+    rows = docs.select(F.size(F.split("text", r"\s+")).alias("words")).toPandas()
+    ranking = learn_ranking(docs, labels, part_rows=4_000)
+    assert abs(ranking.mean[0] - np.log1p(rows["words"]).mean()) < 1e-9
+    scored = score_documents(docs, labels).select("doc.doc_id", "predicted").join(labels, "doc_id")
+    assert scored.where("predicted != quality").count() == 0
