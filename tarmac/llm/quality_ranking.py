@@ -81,14 +81,15 @@ def pair_sums(x: np.ndarray, good: np.ndarray, weights: np.ndarray, seed: int =
     gradient, curvature = np.zeros(len(weights)), np.zeros((len(weights),) * 2)
     if not len(better) or not len(worse):
         return gradient, curvature, 0
-    i = np.arange(max(len(better), len(worse)))
+    i = np.arange(PAIRS_EACH * max(len(better), len(worse)))
     draw = np.random.default_rng(seed)
-    for _ in range(PAIRS_EACH):
-        differences = better[draw.permutation(i) % len(better)] - worse[draw.permutation(i) % len(worse)]
+    drawn = zip(*[np.array_split(draw.permutation(i) % len(side), PAIRS_EACH) for side in (better, worse)])
+    for one, other in drawn:
+        differences = better[one] - worse[other]
         p = 1 / (1 + np.exp(np.clip(differences @ weights, -50, 50)))
         gradient += differences.T @ p
         curvature += (differences.T * (p * (1 - p))) @ differences
-    return gradient, curvature, PAIRS_EACH * len(i)
+    return gradient, curvature, len(i)
 
 
 def minimise_loss(sums: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, int]], size: int, penalty: float = 1e-3) -> np.ndarray:
@@ -138,18 +139,17 @@ def learn_ranking(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS
     rarer = min(n_good, n - n_good)
     copies = min(parts, -(-parts * RARER_ROWS // rarer))
     is_rarer = F.col("quality") == int(n_good == rarer)
-    place = F.xxhash64("doc_id")
-    dealt = cut_lineage(labelled.select("quality", "x", place.alias("place"), F.explode(F.sequence(
+    dealt = cut_lineage(labelled.select("doc_id", "quality", "x", F.explode(F.sequence(
         F.lit(0), F.when(is_rarer, F.lit(copies - 1)).otherwise(0))).alias("copy")).select(
-        "quality", "x", "place", F.pmod(F.col("place") + F.col("copy"), F.lit(parts)).alias("part")).repartition(parts, "part"))
+        "doc_id", "quality", "x", F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(parts)).alias("part")).repartition(parts, "part"))
 
     def sums(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         def part_sums(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
             x = np.stack(rows["x"])
             good = rows["quality"].to_numpy() == 1
             # the pairs must not depend on the order of arrival
-            order = np.lexsort((*x.T, good, rows["place"]))
-            gradient, curvature, pairs = pair_sums((x[order] - mean) / scale, good[order], weights, int(key[0]))
+            order = np.lexsort((*x.T, good, rows["doc_id"]))
+            gradient, curvature, pairs = pair_sums((x[order] - mean) / scale, good[order], weights, 7 + int(key[0]))
             return pd.DataFrame({"part": [key[0]], "gradient": [gradient], "curvature": [curvature.ravel()], "pairs": [pairs]})
 
         found = dealt.groupBy("part").applyInPandas(
