@@ -64,9 +64,12 @@ def range_filter(df: DataFrame, bounds: Mapping[str, tuple] = DEFAULT_DAY_BOUNDS
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """One row per distinct combination of all columns; nulls equal nulls.
 
-    Planned as a partial (map-side) and final hash aggregate on the whole row,
-    so a heavily repeated row collapses before the shuffle."""
-    return df.dropDuplicates()
+    Rows are dealt out by their values before any are compared.  A task then
+    remembers the distinct rows of its share only, and ``spark.sql.shuffle.partitions``
+    sets how large a share is.  A block of a compressed file can hold many millions
+    of flights, too many for one task to remember."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *df.columns).dropDuplicates()
 
 
 def clean_flights(df: DataFrame, bounds: Mapping[str, tuple] = DEFAULT_DAY_BOUNDS) -> DataFrame:

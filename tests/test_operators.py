@@ -293,3 +293,14 @@ def test_flight_day_falls_back_over_short_months(spark):
     got = {r["lag_days"]: r["lines"] for r in late_arrival_profile(df).collect()}
     # 5 -> same day; 4 -> yesterday; 6 -> 6 Feb; 29, 30 and 31 -> January (2026 has no 29 Feb)
     assert got == {0: 1, 1: 1, 27: 1, 35: 1, 34: 1, 33: 1}
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_compared(spark):
+    """No task remembers more distinct rows than its share, however many its part of a file holds."""
+    rows = spark.range(0, 40_000, 1, 1).select((F.col("id") % 10_000).alias("a"), (F.col("id") % 10).cast("string").alias("b"))
+    distinct = cleaning.drop_duplicates(rows)
+    assert distinct.count() == 10_000
+    plan = distinct._jdf.queryExecution().sparkPlan().toString()
+    shares = distinct.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
+    assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(r["count"] for r in shares) < 2_500
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
