@@ -114,6 +114,14 @@ def smoothed_fits(rows: DataFrame, by: Sequence[str], levels: Sequence[float], n
     return state.select(*by, "q", F.col("best").alias("b"))
 
 
+def close_rows(placed: DataFrame, steps: DataFrame, by: Sequence[str], near_rows: int) -> DataFrame:
+    """The rows of the first steps that together hold ``near_rows`` rows of a group: few more than these, whatever its size."""
+    before = Window.partitionBy(*by).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    reach = steps.groupBy(*by, "step").agg(F.sum("n").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).where(
+        F.col("before") < near_rows).groupBy(*by).agg(F.max("step").alias("reach"))
+    return placed.join(maybe_broadcast(reach), list(by)).where("step <= reach").drop("reach")
+
+
 def settled_fits(rows: DataFrame, fits: DataFrame, by: Sequence[str], n_features: int, near_rows: int = NEAR_ROWS) -> DataFrame:
     """Exact coefficients, given that no row but the ``near_rows`` next to the plane changes sides.
 
@@ -122,9 +130,15 @@ def settled_fits(rows: DataFrame, fits: DataFrame, by: Sequence[str], n_features
     x = [f"x{i}" for i in range(len(terms))]
     placed = rows.join(maybe_broadcast(fits), by).withColumn("error", _error(terms)).select(
         *by, "q", *[t.alias(name) for t, name in zip(terms, x)], "y", "error", (F.col("error") > 0).alias("side"))
-    nearest = Window.partitionBy(*by, "q").orderBy(F.abs("error"), *x, "y")
-    near = placed.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= near_rows).drop("place", "error")
-    sides = placed.groupBy(*by, "q", "side").agg(*[F.sum(c).alias(c) for c in (*x, "y")])
+    # how far a row is off, in steps of an eighth; 0 has a step of its own
+    placed = placed.withColumn("step", F.when(F.col("error") == 0, F.lit(-100_000)).otherwise(F.floor(F.log2(F.abs("error")) * 6).cast("int")))
+    steps = cut_lineage(placed.groupBy(*by, "q", "side", "step").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in (*x, "y")]))
+    sides = steps.groupBy(*by, "q", "side").agg(*[F.sum(c).alias(c) for c in (*x, "y")])
+    # equal rows are sorted as one
+    close = close_rows(placed, steps, [*by, "q"], near_rows).groupBy(*by, "q", *x, "y", "error", "side").agg(F.count("*").alias("n"))
+    nearest = Window.partitionBy(*by, "q").orderBy(F.abs("error"), *x, "y").rowsBetween(Window.unboundedPreceding, -1)
+    near = close.withColumn("room", near_rows - F.coalesce(F.sum("n").over(nearest), F.lit(0))).where("room > 0").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least("n", "room")))).drop("copy", "room", "n", "error")
     schema = T.StructType([*[rows.schema[c] for c in by], T.StructField("q", T.DoubleType()), T.StructField("b", T.ArrayType(T.DoubleType()))])
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duck
+from tarmac.operators import quantiles
 from tarmac.operators.quantiles import exact_fit, fit_quantiles, settled_fits, smoothed_fits
 from tarmac.plans.delay_bounds import delay_bound_models
 from tarmac.plans.reports_sql import KEYED_CTE
@@ -83,3 +84,21 @@ def test_far_rows_count_on_their_side(spark):
     settled = settled_fits(z, smooth, ["Carrier"], 3, near_rows=300).collect()[0]
     assert loss(y - scaled @ np.array(settled.b), 0.9) == pytest.approx(best, rel=1e-6)
     assert loss(y - scaled @ np.array(smooth.collect()[0].b), 0.9) == pytest.approx(best, rel=1e-3)
+
+
+def test_only_rows_close_to_the_plane_are_sorted(spark, monkeypatch):
+    """A group's other rows never meet in one task."""
+    x, y = made_rows(4, 20_000)
+    z = spark.createDataFrame([("A", *map(float, r), float(v)) for r, v in zip((x - x.mean(0)) / x.std(0), y + np.linspace(0, 1, len(y)))],
+                              "Carrier string, z0 double, z1 double, z2 double, y double")
+    close, sizes = quantiles.close_rows, []
+
+    def counted(*args):
+        found = close(*args)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(quantiles, "close_rows", counted)
+    plane = spark.createDataFrame([("A", 0.5, [float(y.mean()), 0.0, 0.0, float(x[:, 2].std())])], "Carrier string, q double, b array<double>")
+    assert settled_fits(z, plane, ["Carrier"], 3).count() == 1
+    assert 2_000 <= sizes[0] < 2_600
