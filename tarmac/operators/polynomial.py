@@ -25,7 +25,7 @@ Design
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -42,6 +42,9 @@ MAX_DEGREE = max(POLY_DEGREES)
 # Model id of the fit on all training rows; ids 0..4 leave that fold out.
 FULL_MODEL = -1
 TREE_FANOUT = 64
+# rows that a task gathers before it sorts them by group, and rows expanded at once
+GATHERED_ROWS = 200_000
+BLOCK_ROWS = 10_000
 
 
 def poly_terms(degree: int, n_features: int = 3) -> list[tuple[int, ...]]:
@@ -127,15 +130,12 @@ def standardised(df: DataFrame, scaling: DataFrame, by: Sequence[str], features:
 
 def _design(pdf: pd.DataFrame, terms, n_feat: int) -> np.ndarray:
     zs = [pdf[f"z{i}"].to_numpy(dtype=np.float64) for i in range(n_feat)]
-    cols = []
+    cols = {}
     for exps in terms:
-        col = np.ones(len(pdf))
-        for z, e in zip(zs, exps):
-            if e:
-                col = col * z**e
-        cols.append(col)
-    cols.append(pdf["y"].to_numpy(dtype=np.float64))
-    return np.column_stack(cols)
+        # a term is one of the degree below times a feature
+        i = next((i for i, e in enumerate(exps) if e), None)
+        cols[exps] = np.ones(len(pdf)) if i is None else cols[(*exps[:i], exps[i] - 1, *exps[i + 1:])] * zs[i]
+    return np.column_stack([*cols.values(), pdf["y"].to_numpy(dtype=np.float64)])
 
 
 def _reduce_r(blocks: list[np.ndarray]) -> np.ndarray:
@@ -155,12 +155,27 @@ def _r_schema(by_fields: list[T.StructField]) -> T.StructType:
     )
 
 
+def gathered(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in tables of at least ``rows`` rows, but for the last; none is empty."""
+    waiting, size = [], 0
+    for pdf in batches:
+        if not pdf.empty:
+            waiting.append(pdf)
+            size += len(pdf)
+        if size >= rows:
+            yield pd.concat(waiting, ignore_index=True)
+            waiting, size = [], 0
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
 def partial_factors(rows: DataFrame, by: Sequence[str], degree: int = MAX_DEGREE, n_feat: int = 3) -> DataFrame:
     """Per task and (group, fold): the R factor of that task's ``[X | y]`` rows.
 
-    ``rows`` carries ``by``, ``fold``, ``z0..`` and ``y``.  The running factor
-    is updated batch by batch, so a task holds at most one factor per key plus
-    one Arrow batch."""
+    ``rows`` carries ``by``, ``fold``, ``z0..`` and ``y``.  A task holds at most
+    one running factor per key plus ``GATHERED_ROWS`` rows and one Arrow batch.
+    Where there are many keys, a single batch has few rows of each, and updating
+    a factor costs about as much for a few rows as for many."""
     terms = poly_terms(degree, n_feat)
     by = list(by)
     fields = [rows.schema[c] for c in by]
@@ -170,19 +185,14 @@ def partial_factors(rows: DataFrame, by: Sequence[str], degree: int = MAX_DEGREE
     def reduce_partition(batches):
         state: dict[tuple, list] = {}
         part = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in gathered(batches, GATHERED_ROWS):
             if part is None:
                 part = int(pdf["part"].iloc[0])
             for key, g in pdf.groupby(by + ["fold"], sort=False, dropna=False):
-                block = _design(g, terms, n_feat)
-                prev = state.get(key)
-                if prev is None:
-                    state[key] = [_reduce_r([block]), len(g)]
-                else:
-                    prev[0] = _reduce_r([prev[0], block])
-                    prev[1] += len(g)
+                prev = state.setdefault(key, [np.zeros((0, width)), 0])
+                for start in range(0, len(g), BLOCK_ROWS):
+                    prev[0] = _reduce_r([prev[0], _design(g[start:start + BLOCK_ROWS], terms, n_feat)])
+                prev[1] += len(g)
         out = []
         for key, (r, n) in state.items():
             full = np.zeros((width, width))
@@ -295,18 +305,32 @@ def fit_polynomial_models(
 
     Returns ``(coefficients, scaling)``; both are small (per group) and are
     checkpointed so later joins read them without recomputation."""
+    train = keyed.where(~F.col("is_test"))
+    scaling = cut_lineage((feature_scaling if standardise else identity_scaling)(train, list(by), features))
+    factors = fold_factors(train, scaling, by, max(degrees), features, label)
+    return cut_lineage(solve_models(factors, by, degrees, len(features))), scaling
+
+
+def fold_factors(rows: DataFrame, scaling: DataFrame, by: Sequence[str], degree: int = MAX_DEGREE,
+                 features: Sequence[str] = MODEL_FEATURES, label: str = LABEL) -> DataFrame:
+    """One factor per group and fold, and one of the group's holdout rows under ``FULL_MODEL``."""
     by = list(by)
-    train = keyed.where(~F.col("is_test")).select(*by, "fold", *features, F.col(label).alias("y"))
-    scaling = (feature_scaling if standardise else identity_scaling)(train, by, features)
-    scaling = cut_lineage(scaling)
-    z = standardised(train, maybe_broadcast(scaling), by, features)
-    degree = max(degrees)
-    partials = partial_factors(z, by, degree, len(features))
+    rows = rows.select(*by, F.coalesce("fold", F.lit(FULL_MODEL)).alias("fold"), *features, F.col(label).alias("y"))
+    partials = partial_factors(standardised(rows, maybe_broadcast(scaling), by, features), by, degree, len(features))
     # one factor comes from each task: of the scan, or of a shuffle if the scaling was too large to broadcast
-    n_parts = max(train.rdd.getNumPartitions(), int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    factors = combine_factors(partials, by, n_parts)
-    coefs = solve_models(factors, by, degrees, len(features))
-    return cut_lineage(coefs), scaling
+    n_parts = max(rows.rdd.getNumPartitions(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return combine_factors(partials, by, n_parts)
+
+
+def fit_and_score(keyed: DataFrame, by: Sequence[str], degrees: Sequence[int] = POLY_DEGREES,
+                  features: Sequence[str] = MODEL_FEATURES, label: str = LABEL) -> tuple[DataFrame, ...]:
+    """The models of :func:`fit_polynomial_models` and their errors, from one pass over the rows.
+
+    Returns coefficients, scaling and the two tables of :func:`score_models`."""
+    scaling = cut_lineage(feature_scaling(keyed.where(~F.col("is_test")), list(by), features))
+    factors = cut_lineage(fold_factors(keyed, scaling, by, max(degrees), features, label))
+    coefs = cut_lineage(solve_models(factors.where(F.col("fold") != FULL_MODEL), by, degrees, len(features)))
+    return coefs, scaling, *score_models(factors, coefs, by)
 
 
 # ----------------------------------------------------------------- prediction
@@ -346,37 +370,32 @@ def predict(
                        *[f"z{i}" for i in range(len(features))])
 
 
-def score_models(
-    keyed: DataFrame,
-    coefs: DataFrame,
-    scaling: DataFrame,
-    by: Sequence[str],
-    degrees: Sequence[int] = POLY_DEGREES,
-    label: str = LABEL,
-    features: Sequence[str] = MODEL_FEATURES,
-) -> tuple[DataFrame, DataFrame]:
+def score_models(factors: DataFrame, coefs: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Fold scores and holdout scores of every degree.
 
+    A factor R stands for its rows: the squared error of coefficients b on them is
+    ``|R [b, -1]|^2``.  So the errors need the factors of :func:`fold_factors`, not the rows.
+
     Returns ``(fold_scores, test_scores)``:
     fold_scores: by, degree, fold, n, mse (fold rows predicted by the model
     fitted without that fold); test_scores: by, degree, n, mse."""
     by = list(by)
-    train = keyed.where(~F.col("is_test"))
-    test = keyed.where(F.col("is_test"))
-    cv = predict(train, coefs, scaling, by, F.col("fold"), degrees, features)
-    ho = predict(test, coefs, scaling, by, F.lit(FULL_MODEL), degrees, features)
-
-    def errors(df: DataFrame, keys: list[str]) -> DataFrame:
-        y = F.col(label).cast("double")
-        aggs = [F.count(F.lit(1)).alias("n")]
-        aggs += [F.avg((y - F.col(f"pred_{d}")) * (y - F.col(f"pred_{d}"))).alias(f"mse_{d}") for d in degrees]
-        wide = df.groupBy(*keys).agg(*aggs)
-        structs = [F.struct(F.lit(d).alias("degree"), F.col(f"mse_{d}").alias("mse")) for d in degrees]
-        return wide.select(*keys, "n", F.inline(F.array(*structs)))
-
-    fold_scores = errors(cv, by + ["fold"]).select(*by, "degree", "fold", F.col("n").cast("bigint"), "mse")
-    test_scores = errors(ho, by).select(*by, "degree", F.col("n").cast("bigint"), "mse")
-    return fold_scores, test_scores
+    # a fold is scored by the model without it, and the holdout rows by the full model, which has their number
+    tested = factors.select(*by, F.col("fold").alias("model"), "n", "r").join(coefs.select(*by, "model", "degree", "coef"), [*by, "model"])
+    keys = [*by, "degree", "model", "n"]
+
+    def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            mses = []
+            for r, coef, n in zip(pdf["r"], pdf["coef"], pdf["n"]):
+                r = np.reshape(r, (math.isqrt(len(r)), -1))
+                mses.append(float(np.sum((r[:, :len(coef)] @ coef - r[:, -1]) ** 2)) / n)
+            yield pdf[keys].assign(mse=np.array(mses, float))
+
+    schema = T.StructType([*[tested.schema[c] for c in keys], T.StructField("mse", T.DoubleType())])
+    scores = tested.mapInPandas(errors, schema)
+    folds = scores.where(F.col("model") != FULL_MODEL).select(*by, "degree", F.col("model").alias("fold"), "n", "mse")
+    return folds, scores.where(F.col("model") == FULL_MODEL).select(*by, "degree", "n", "mse")
 
 
 def raw_coefficients(coefs: DataFrame, scaling: DataFrame, by: Sequence[str], n_feat: int = 3) -> DataFrame:

@@ -45,8 +45,7 @@ def _degree_grid(groups: DataFrame, degrees: Sequence[int]) -> DataFrame:
 def sweep_tables(keyed: DataFrame, degrees: Sequence[int] = POLY_DEGREES,
                  features: Sequence[str] = MODEL_FEATURES):
     """Fit and score all degrees; returns (coefs, scaling, fold_scores, test_scores)."""
-    coefs, scaling = poly.fit_polynomial_models(keyed, BY, features=features, degrees=degrees)
-    fold_scores, test_scores = poly.score_models(keyed, coefs, scaling, BY, degrees, features=features)
+    coefs, scaling, fold_scores, test_scores = poly.fit_and_score(keyed, BY, degrees, features)
     return coefs, scaling, cut_lineage(fold_scores), cut_lineage(test_scores)
 
 

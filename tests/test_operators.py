@@ -304,3 +304,41 @@ def test_repeated_rows_are_dealt_out_before_they_are_compared(spark):
     shares = distinct.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
     assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(r["count"] for r in shares) < 2_500
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_few_rows_of_many_groups_are_factorised_together(spark, monkeypatch):
+    """Batches with a row or two of each group are gathered until a factor is worth updating."""
+    calls = spark.sparkContext.accumulator(0)
+    reduce = polynomial._reduce_r
+
+    def counted(blocks):
+        calls.add(1)
+        return reduce(blocks)
+
+    monkeypatch.setattr(polynomial, "_reduce_r", counted)
+    rows = spark.range(0, 4_000, 1, 1).select((F.col("id") % 40).alias("g"), F.lit(0).alias("fold"), F.rand(1).alias("z0"), F.rand(2).alias("y"))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "80")
+    try:
+        assert polynomial.partial_factors(rows, ["g"], 1, 1).agg(F.sum("n")).first()[0] == 4_000
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert calls.value == 40
+
+
+def test_errors_from_factors_equal_those_of_the_rows(spark):
+    draw = np.random.default_rng(5)
+    rows = [("A" if i % 3 else "B", bool(i % 5 == 0), None if i % 5 == 0 else int(i % 5 - 1 + i % 2) % 5, *map(int, draw.integers(0, 300, 4)))
+            for i in range(1_500)]
+    keyed = spark.createDataFrame(rows, "Carrier string, is_test boolean, fold int, OriginAirportID int, DestAirportID int, DepDelay int, ArrDelay int")
+    coefs, scaling, folds, tests = polynomial.fit_and_score(keyed, ["Carrier"])
+    for part, model, found in ((keyed.where("not is_test"), F.col("fold"), folds),
+                               (keyed.where("is_test"), F.lit(polynomial.FULL_MODEL), tests.withColumn("fold", F.lit(None)))):
+        scored = polynomial.predict(part, coefs, scaling, ["Carrier"], model).toPandas()
+        got = {(r.Carrier, r.fold, r.degree): (r.n, r.mse) for r in found.collect()}
+        groups = scored.groupby(["Carrier", "fold"], dropna=False)
+        assert len(got) == 5 * len(groups)
+        for (carrier, fold), own in groups:
+            for d in range(1, 6):
+                n, mse = got[carrier, None if fold != fold else int(fold), d]
+                assert n == len(own) and mse == pytest.approx(((own[f"pred_{d}"] - own.ArrDelay) ** 2).mean(), rel=1e-9)
