@@ -77,8 +77,8 @@ def daily_retraining_backtest(spark: SparkSession, tables_dir: str, degree: int
     history = clean_flights(read_flights(spark, tables_dir))
     landed = landed_flights(read_flight_lines(spark, tables_dir)).join(history, list(FLIGHT_COLUMNS), "left_anti").withColumn(
         "fold", F.unix_date("landing_date"))
-    # days that lie together leave each task few factors to keep
-    landed = landed.repartitionByRange("fold", "Carrier", F.xxhash64(*FLIGHT_COLUMNS))
+    # days that lie together leave each task few factors to keep; the days' limits are drawn from the stored rows
+    landed = stored(landed, "landed-flights").repartitionByRange("fold", "Carrier", F.xxhash64(*FLIGHT_COLUMNS))
     columns = [*BY, "fold", *MODEL_FEATURES, LABEL]
     rows = stored(history.withColumn("fold", F.lit(HISTORY)).select(*columns).unionByName(landed.select(*columns)), "flights-by-day")
     factors = fold_factors(rows, cut_lineage(poly.feature_scaling(rows, BY)), degree, MODEL_FEATURES)
