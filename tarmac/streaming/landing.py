@@ -192,7 +192,9 @@ def clean_merge_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
     clean = parsed.where(F.col("bad_field").isNull()).select(*FLIGHT_COLUMNS).where(clean_predicate())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new_rows = batch.dropDuplicates(list(FLIGHT_COLUMNS))
+        # kept, as it is counted, looked up and then added: each would parse the lines anew
+        arrived = batch.dropDuplicates(list(FLIGHT_COLUMNS)).persist()
+        new_rows = arrived
         try:
             existing = spark.read.parquet(table_dir).where(F.col("batch") < batch_id).select(*FLIGHT_COLUMNS)
             known = existing.join(maybe_broadcast(new_rows), list(FLIGHT_COLUMNS), "left_semi").distinct()
@@ -201,6 +203,7 @@ def clean_merge_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
         new_rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        arrived.unpersist()
 
     writer = clean.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint_dir, available_now, interval)
