@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.cleaning import clean_flights
+from tarmac.operators.split import assign_split
 from tarmac.operators.trees import FULL_TREE, tree_scores
-from tarmac.plans.polynomial_models import BY, all_carriers, load_keyed
+from tarmac.plans.polynomial_models import BY, all_carriers
 from tarmac.schema import N_FOLDS
 from tarmac.sources.tables import read_flights
 
@@ -18,7 +20,7 @@ def per_carrier_tree_models(spark: SparkSession, tables_dir: str, max_depth: int
 
     The best depth has the least mean squared error over the folds, the smaller one
     on ties; trees that no longer change tie but for rounding."""
-    scores = tree_scores(load_keyed(spark, tables_dir), BY, max_depth)
+    scores = tree_scores(assign_split(clean_flights(read_flights(spark, tables_dir))), BY, max_depth)
     fold = F.when(F.col("tree") != FULL_TREE, F.col("mse"))
     errors = scores.groupBy(*BY, "depth").agg(
         F.count(fold).alias("folds"), F.avg(fold).alias("mse"), F.avg(F.sqrt(fold)).alias("rmse"),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from compare import duck
-from tarmac.operators.trees import FULL_TREE, tree_scores
+from tarmac.operators.trees import FULL_TREE, _histograms, node_sums, tree_cells, tree_scores, whole_sums
 from tarmac.plans.reports_sql import KEYED_CTE
 from tarmac.plans.tree_models import per_carrier_tree_models
 from tarmac.schema import MODEL_FEATURES
@@ -82,3 +82,18 @@ def test_ties_and_huge_values(spark):
     for group in "TH":
         want = plain_errors(keyed.where(f"Carrier = '{group}'").toPandas(), 4)
         assert {k[1:]: v for k, v in scores.items() if k[0] == group} == pytest.approx(want)
+
+
+def test_histograms_are_added_up_before_they_are_shuffled(spark):
+    """Each task gives one bar for a node's value, not one for each of its cells."""
+    rows = spark.range(6000).selectExpr("'T' Carrier", "int(id % 10) OriginAirportID", "int(id / 10 % 10) DestAirportID",
+                                        "int(id / 100) DepDelay", "int(id % 7) ArrDelay", "false is_test", "int(id % 5) fold")
+    cells = tree_cells(rows, ["Carrier"]).coalesce(1)
+    bars = node_sums(cells, ["Carrier"], {}, 0, 3, _histograms, ["node", "feature", "value", "n", "y"])
+    values = {row.tree: row["count"] for row in bars.groupBy("tree").count().collect()}
+    assert values[FULL_TREE] == 10 + 10 + 60 and bars.where(f"tree = {FULL_TREE} and feature = 0").agg({"n": "sum"}).first()[0] == 6000
+
+
+def test_sums_beyond_doubles_are_exact():
+    values = np.array([2**53, 1, -2**40, 5], np.int64)
+    assert whole_sums(np.array([0, 0, 1, 1]), values, 2).tolist() == [2**53 + 1, 5 - 2**40]
