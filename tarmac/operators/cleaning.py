@@ -1,6 +1,7 @@
 """Row filters and de-duplication for flight tables.
 
-Every function is a lazy DataFrame transformation.  The predicates are plain
+Every function is a lazy DataFrame transformation, but that rows are counted
+before repeats are dropped.  The predicates are plain
 column comparisons, so Catalyst pushes them into the Parquet scan and merges
 them below the de-duplication aggregate.
 """
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tarmac.schema import DEFAULT_DAY_BOUNDS, FLIGHT_COLUMNS
 
+# rows dealt to a task that drops repeats; distinct rows stay in its memory
+SHARE_ROWS = 1_000_000
+
 
 def carrier_filter(df: DataFrame, carrier: str, column: str = "Carrier") -> DataFrame:
     """Rows whose carrier equals ``carrier`` exactly (case and spaces count;
@@ -65,10 +69,10 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     """One row per distinct combination of all columns; nulls equal nulls.
 
     Rows are dealt out by their values before any are compared.  A task then
-    remembers the distinct rows of its share only, and ``spark.sql.shuffle.partitions``
-    sets how large a share is.  A block of a compressed file can hold many millions
-    of flights, too many for one task to remember."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    remembers the distinct rows of its share only: about ``SHARE_ROWS`` rows at most,
+    however large the table.  A block of a compressed file can hold many millions of
+    flights, too many for one task to remember."""
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // SHARE_ROWS))
     return df.repartition(parts, *df.columns).dropDuplicates()
 
 

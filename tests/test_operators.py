@@ -64,6 +64,15 @@ def test_cleaning_is_idempotent(dirty):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    """Whatever ``spark.sql.shuffle.partitions`` is, no task remembers much more than its share."""
+    monkeypatch.setattr(cleaning, "SHARE_ROWS", 100)
+    rows = spark.range(6000).selectExpr("id % 5000 AS a", "id % 5000 AS b")
+    distinct = cleaning.drop_duplicates(rows)
+    shares = distinct.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert shares[0] < 200 and shares[1] == 5000
+
+
 def test_carrier_match_is_exact(dirty):
     assert cleaning.carrier_filter(dirty, "dl").count() == 1
     assert cleaning.carrier_filter(dirty, "XX").count() == 0
