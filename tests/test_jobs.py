@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
+from tarmac.operators import neighbors
 from tarmac.operators.polynomial import poly_terms
 from tarmac.plans import departures, jobs, knn_models, polynomial_models, reports
 from tarmac.plans import departures_sql, jobs_sql, knn_sql
@@ -59,6 +60,12 @@ def test_knn_jobs_match_brute_force_sql(spark, small_dir, name):
     assert_same_rows(df, duck(small_dir), getattr(knn_sql, f"{name.upper()}_SQL"))
 
 
+def test_both_scalings_search_the_same_candidates(spark, small_dir, monkeypatch):
+    made, make = [], neighbors.candidate_rows
+    monkeypatch.setattr(neighbors, "candidate_rows", lambda *a, **b: made.append(a) or make(*a, **b))
+    assert knn_models.knn_feature_scaling_effect(spark, small_dir).count() == 10 and len(made) == 1
+
+
 def test_grouped_runs_equal_single_carrier_runs(spark, small_dir):
     grouped = polynomial_models.per_carrier_models(spark, small_dir).where(F.col("carrier") == "AA")
     single = polynomial_models.polynomial_degree_sweep(spark, small_dir, "AA")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.parsing import is_bad_int, strict_int
 from tarmac.operators import cleaning, neighbors, polynomial, stats
 from tarmac.operators.departures import current_status, merge_status
+from tarmac.operators.nearest import nearest_rows
 from tarmac.operators.split import assign_split
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from tarmac.sources.csv_files import read_flight_csv
@@ -231,6 +232,39 @@ def test_pairs_stay_in_their_task(spark, monkeypatch):
         assert got[q[1]] == pytest.approx(np.mean([c[2] for c in near[:5]]))
 
 
+def test_only_rows_within_reach_are_ranked_across_blocks(spark, monkeypatch):
+    # the k-th neighbour in a query's own block bounds what other blocks can add
+    rng = np.random.default_rng(8)
+    rows = [("X", f"k{i:04d}", int(rng.integers(0, 60)), int(rng.integers(0, 60)), 0, i, i % 5 == 0,
+             None if i % 5 == 0 else i % 3) for i in range(1500)]
+    frame, ranked = type(spark.range(1)), []
+    add_column = frame.withColumn
+
+    def counted(self, name, column):
+        if name == "place":
+            ranked.append(self.groupBy("qid").count().agg(F.avg("count")).first()[0])
+        return add_column(self, name, column)
+
+    monkeypatch.setattr(frame, "withColumn", counted)
+    neighbors.knn_predictions(_knn_frame(spark, rows), ["Carrier"], [5], crowded=300)
+    # each query has its 5 nearest at home, and a few in other blocks, not 5 from each block
+    assert len(ranked) == 1 and 5 <= ranked[0] < 8, ranked
+
+
+def test_nearest_rows_within_a_distance():
+    rng = np.random.default_rng(4)
+    points, queries = rng.integers(0, 90, (700, 3)), rng.integers(-30, 120, (60, 3))
+    folds, asked, within = rng.integers(0, 3, 700), rng.integers(-1, 3, 60), rng.choice([0.0, 40.0, 900.0, np.inf], 60)
+    for variances in (None, [2.0, 0.5, 0.0]):
+        found = {(int(q), int(r)) for query, _, row, _ in nearest_rows(points, folds, np.arange(700), queries, asked, 4, variances, within)
+                 for q, r in zip(query, row)}
+        for q in range(60):
+            gaps = (points - queries[q]) ** 2
+            d = gaps.sum(1) if variances is None else gaps[:, 0] / 2.0 + gaps[:, 1] / 0.5
+            near = sorted((d[i], i) for i in range(700) if folds[i] != asked[q])[:4]
+            assert {r for n, r in found if n == q} == {i for x, i in near if x <= within[q]}
+
+
 def test_blocks_hold_equal_shares():
     rng = np.random.default_rng(6)
     points = np.column_stack([rng.choice([3, 4, 900], 4000), rng.integers(0, 50, 4000), rng.normal(0, 30, 4000).astype(int)])
