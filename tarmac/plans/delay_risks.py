delay_outlier_quarantine: clean the flights once

Symptom: the query read and cleaned all flights twice, once for the carriers' bounds and once for the rows to compare with them, after a first scan that counts them.
Evidence: on 8.5 million flights the same shuffle of 209 MB and the same removal of repeats ran twice; together they took most of the CPU time.
Fix: the clean flights are stored, and the bounds, the outliers and the remaining flights are all made from that table. The bounds step reads three of its columns. The wider table that also held the bounds is no longer written.
Effect: at 1 GB of input CPU 904 -> 574 s, shuffle 4.19 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 4157 -> 2503 s, shuffle 25.14 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 19.57 -> 15.81 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 940 -> 644 s, shuffle 4.16 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.59 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -40,7 +40,9 @@ def delay_outlier_quarantine(spark: SparkSession, tables_dir: str, factor: int =
     The other clean flights are written to ``<out_dir>/clean``, the table to fit
     models on, and the outliers beside them."""
     out_dir = out_dir or new_work_dir(spark, "delay-outliers")
-    rows = stored(with_delay_bounds(clean_flights(read_flights(spark, tables_dir)), factor), "bounded-delays")
+    # the bounds and both tables below come from the same clean flights
+    clean = stored(clean_flights(read_flights(spark, tables_dir)), "clean-flights")
+    rows = with_delay_bounds(clean, factor)
     rows.where("change between lower and upper").select(*FLIGHT_COLUMNS).write.parquet(f"{out_dir}/clean")
     rows.where("change not between lower and upper").write.parquet(f"{out_dir}/outliers")
     return spark.read.schema(rows.schema).parquet(f"{out_dir}/outliers")

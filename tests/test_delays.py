@@ -11,7 +11,7 @@ from tarmac.operators.polynomial import poly_terms
 from tarmac.plans import carrier_reports, delay_risks, departures, departures_sql, knn_models, model_selection, polynomial_models
 from tarmac.plans import reports
 from tarmac.plans.reports_sql import KEYED_CTE
-from tarmac.schema import FLIGHT_COLUMNS, MODEL_FEATURES
+from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, MODEL_FEATURES
 from tarmac.sources.csv_files import write_csv
 from tarmac.sources.tables import read_flights
 
@@ -48,6 +48,26 @@ def test_outliers_and_the_rest_make_up_the_clean_flights(spark, small_dir, scrat
     assert rest.count() + rows.count() == whole.count()
 
 
+def test_outlier_search_cleans_the_flights_once(spark, small_dir, scratch_dir, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # changes of -4, -2, 0, 2 and 1400 minutes, a repeat, and rows that lack a carrier or a delay
+    rows = [(1, 1, "DL", 1, 2, 0, x) for x in (-4, -2, 0, 2, 1400, 1400)] + [(1, 1, None, 1, 2, 0, 9000), (1, 1, "DL", 1, 2, None, 9000)]
+    for part, outliers in ((rows, [(*rows[4], 1400, -14, 14)]), ([], [])):
+        flights = spark.createDataFrame(part, FLIGHT_SCHEMA).mapInArrow(counted, FLIGHT_SCHEMA)
+        monkeypatch.setattr(delay_risks, "read_flights", lambda *_: flights)
+        found = delay_risks.delay_outlier_quarantine(spark, small_dir, out_dir=f"{scratch_dir}/{len(part)}")
+        assert [tuple(r) for r in found.collect()] == outliers
+        assert sorted(r.ArrDelay for r in spark.read.parquet(f"{scratch_dir}/{len(part)}/clean").collect()) == [-4, -2, 0, 2][:len(part)]
+    # once to count them and once to clean them
+    assert read.value == 2 * len(rows)
+
+
 def test_late_likelihood_fits_the_training_rows(spark, small_dir, keyed):
     rows = keyed[(keyed.Carrier == "DL") & ~keyed.is_test]
     train = spark.createDataFrame(rows[[*MODEL_FEATURES, "ArrDelay"]])
