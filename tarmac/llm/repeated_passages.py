@@ -18,7 +18,7 @@ sentences at a passage's ends.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,8 @@ from tarmac.llm.storage import stored
 
 # words that a run of repeats must have to be removed, unless it is a whole line
 MIN_WORDS = 25
-_BREAK = re.compile(r"[ \t](?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^A-Z])|(?<=[.!?])[ \t]|[\n。！？।؟]")
+# the set of marks stands first, so that the search skips all other letters at once
+_BREAK = re.compile(r"[ \t\n。！？।؟](?:(?<=[\n。！？।؟])|(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^A-Z])|(?<=[.!?][ \t]))")
 _EDGES = b" .,;:!?"
 # what bytes.split() takes for words
 _WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
@@ -45,7 +46,7 @@ def units(text: str) -> Iterator[tuple[int, int, int, int]]:
     digest 0.
     """
     start = 0
-    for end in [*(m.end() for m in _BREAK.finditer(text)), len(text)]:
+    for end in [*[m.end() for m in _BREAK.finditer(text)], len(text)]:
         if end > start:
             words = text[start:end].lower().encode().split()
             digest = xxhash.xxh64_intdigest(b" ".join(words).strip(_EDGES)) if words else 0
@@ -76,9 +77,14 @@ def chosen_spans(text: str, size: int = MIN_WORDS) -> tuple[list[int], list[int]
     if n < 1:
         return [], []
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    digests = np.zeros(n, np.uint64)
-    for i in range(size):
-        digests = digests * np.uint64(_FACTOR) + hashes[i:i + n]
+    # digests of one word, then of twice as many, and one more where the binary digits of size say so
+    digests, width = hashes, 1
+    for digit in f"{size:b}"[1:]:
+        digests = digests[:-width] * np.uint64(pow(_FACTOR, width, 1 << 64)) + digests[width:]
+        width *= 2
+        if digit == "1":
+            digests = digests[:-1] * np.uint64(_FACTOR) + hashes[width:]
+            width += 1
     digests = (digests ^ (digests >> np.uint64(32))) * np.uint64(_FACTOR)
     # the upper half orders the spans; of equal ones the last counts
     least = (digests >> np.uint64(32) << np.uint64(32)) | np.arange(n - 1, -1, -1, dtype=np.uint64)
@@ -87,13 +93,15 @@ def chosen_spans(text: str, size: int = MIN_WORDS) -> tuple[list[int], list[int]
         step = min(width, window - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    chosen = n - 1 - np.unique(least & np.uint64(0xFFFFFFFF)).astype(np.int64)[::-1]
+    # neighbouring windows often choose the same span, and never an earlier one
+    chosen = n - 1 - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    chosen = chosen[np.append(True, chosen[1:] != chosen[:-1])]
     return chosen.tolist(), digests[chosen].view(np.int64).tolist()
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def passage_digests(texts: pd.Series) -> pd.Series:
-    return pd.Series([list({d for *_, n, d in units(t) if n}.union(chosen_spans(t)[1], (d for *_, d in lines(t))))
+    return pd.Series([list({d for _, _, n, d in units(t) if n}.union(chosen_spans(t)[1], [d for _, _, d in lines(t)]))
                       for t in texts.fillna("")])
 
 
@@ -108,27 +116,27 @@ def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def repeated_spans(text: str, repeats: set[int], min_words: int) -> list[tuple[int, int]]:
+def repeated_spans(text: str, repeats: Iterable[int], min_words: int) -> list[tuple[int, int]]:
     """Lines, and runs of at least ``min_words``, that are in ``repeats`` or earlier in the text."""
-    found, whole, seen = [], [], set()
+    found, whole, seen = [], [], set(repeats)
     for start, end, digest in lines(text):
-        if digest in repeats or digest in seen:
+        if digest in seen:
             whole.append((start, end))
         seen.add(digest)
     found += whole
     for start, end, n, digest in units(text):
-        if not n or digest in repeats or digest in seen:
+        if not n or digest in seen:
             found.append((start, end))
         if n:
             seen.add(digest)
     firsts, digests = chosen_spans(text)
     again = []
     for first, digest in zip(firsts, digests):
-        if digest in repeats or digest in seen:
+        if digest in seen:
             again.append(first)
         seen.add(digest)
     if again:
-        starts = [*(m.start() for m in _WORD.finditer(text)), len(text)]
+        starts = [*[m.start() for m in _WORD.finditer(text)], len(text)]
         found += [(starts[i], starts[i + MIN_WORDS]) for i in again]
     return _joined(whole + [(a, b) for a, b in _joined(found) if len(text[a:b].encode().split()) >= min_words])
 
@@ -138,7 +146,7 @@ def _cutter(min_words: int):
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         rows = []
         for text, known in zip(texts, repeats):
-            spans = repeated_spans(text or "", set(() if known is None else known), min_words)
+            spans = repeated_spans(text or "", () if known is None else known.tolist(), min_words)
             kept, at = [], 0
             for a, b in spans:
                 kept.append(text[at:a])

@@ -4,9 +4,11 @@ import random
 import time
 from itertools import combinations
 
+import xxhash
+
 from made_documents import make_documents, prose
 from tarmac.llm.license_scan import HEADERS, NOTICES, Template, _increasing, align, find_notices, license_texts, scan_licenses
-from tarmac.llm.repeated_passages import remove_repeats
+from tarmac.llm.repeated_passages import chosen_spans, remove_repeats, units
 
 
 def test_pasted_passages_go_from_later_documents(spark):
@@ -43,6 +45,30 @@ def test_passages_in_running_text_are_found_wherever_they_stand(spark):
             assert 0 <= left <= len(passages[i]) - 25
 
 
+def test_chosen_spans_are_the_least_of_each_window():
+    draw = random.Random(9)
+    for size in (1, 2, 3, 6, 25):
+        for vocabulary in ("ab", [f"w{i}" for i in range(500)]):
+            words = draw.choices(vocabulary, k=90)
+            digests = []
+            for i in range(len(words) - size + 1):
+                digest = 0
+                for word in words[i:i + size]:
+                    digest = (digest * 0x9E3779B97F4A7C15 + xxhash.xxh64_intdigest(word)) % 2**64
+                digests.append((digest ^ digest >> 32) * 0x9E3779B97F4A7C15 % 2**64)
+            width = min(size, len(digests))
+            # of equal upper halves the last counts
+            want = sorted({min(range(i, i + width), key=lambda j: (digests[j] >> 32, -j)) for i in range(len(digests) - width + 1)})
+            firsts, found = chosen_spans(" ".join(words), size)
+            assert firsts == want and [d % 2**64 for d in found] == [digests[i] for i in want]
+
+
+def test_units_end_at_capitals_sentences_and_lines():
+    text = "one Two THREE four. five\tSix\n\n七。八 Ünder A1 b? c!D"
+    parts = ["one ", "Two THREE four. ", "five\t", "Six\n", "\n", "七。", "八 ", "Ünder ", "A1 b? ", "c!D"]
+    assert [text[a:b] for a, b, *_ in units(text)] == parts
+
+
 def test_only_the_earliest_copy_of_a_line_stays(spark):
     line = "Share this page."
     texts = [f"{prose(1, 30)}\n{line}\n{prose(2, 30)}", f"{prose(3, 30)}\n{line}\n{prose(4, 30)}\n{line}",
